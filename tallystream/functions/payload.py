@@ -24,7 +24,7 @@ expressions that run inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ID_FIELDS = ("id_user", "id_video", "id_device", "id_location")
@@ -74,6 +74,17 @@ def parse_payload(payload: Column) -> Column:
     return F.when(whole_object, parsed)
 
 
+def with_parsed_payload(df: DataFrame, payload: str = "payload", name: str = "_p") -> DataFrame:
+    """Append ``name`` = :func:`parse_payload` of the payload column, parsed once.
+
+    The struct is produced by exploding a one-element array. A filter on a
+    column derived from it can then not be pushed below the parse: pushed
+    into a plain projection, the optimizer would inline ``from_json`` into
+    every reference and parse the payload once per reference.
+    """
+    return df.select("*", F.explode(F.array(parse_payload(F.col(payload)))).alias(name))
+
+
 def json_type(value: Column) -> Column:
     """JSON type of a VARIANT value: BIGINT, DECIMAL(p,s), DOUBLE, STRING,
     BOOLEAN, VOID (JSON null), OBJECT<...> or ARRAY<...>; NULL when absent."""

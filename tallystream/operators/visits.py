@@ -16,7 +16,7 @@ from ..functions.payload import (
     TIME_FIELD,
     json_bigint,
     json_timestamp,
-    parse_payload,
+    with_parsed_payload,
 )
 from ..functions.text import composite_id
 
@@ -32,7 +32,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     id_device, id_location, visit_date``. A bad payload gives NULL fields and
     the record still flows on.
     """
-    parsed = messages.select(*POSITION, "broker_time", parse_payload(F.col("payload")).alias("_p"))
+    parsed = with_parsed_payload(messages.select(*POSITION, "broker_time", "payload"))
     fields = [json_bigint(F.col("_p").getField(f)).alias(f) for f in ID_FIELDS]
     fields.append(json_timestamp(F.col("_p").getField(TIME_FIELD)).alias(TIME_FIELD))
     return parsed.select(*POSITION, "broker_time", *fields)
