@@ -28,12 +28,19 @@ def reject_null_keys(incoming: DataFrame, key: str) -> None:
         raise NullKeyError(f"incoming rows with NULL {key}")
 
 
-def additive_merge(current: DataFrame, increments: DataFrame, key: str = "id_video", value: str = "count") -> DataFrame:
+def additive_merge(
+    current: DataFrame,
+    increments: DataFrame,
+    key: str = "id_video",
+    value: str = "count",
+    null_keys_match: bool = False,
+) -> DataFrame:
     """Add increments into stored totals.
 
     A non-NULL key in both inputs gets the sum of the two values; a key in
     one input keeps its row. NULL keys never match, so stored and incoming
-    NULL-key rows stay separate rows. Other stored columns keep their values.
+    NULL-key rows stay separate rows, unless ``null_keys_match`` makes NULL
+    one key like any other. Other stored columns keep their values.
     Merging ``a`` then ``b`` equals merging their per-key sum, and an empty
     increment leaves the totals unchanged.
 
@@ -46,6 +53,10 @@ def additive_merge(current: DataFrame, increments: DataFrame, key: str = "id_vid
     for c in others:
         inc = inc.withColumn(c, F.lit(None).cast(current.schema[c].dataType))
     both = current.select(key, value, *others).unionByName(inc)
+    if null_keys_match:
+        return both.groupBy(key).agg(
+            F.sum(value).cast("bigint").alias(value), *[F.first(c, ignorenulls=True).alias(c) for c in others]
+        ).select(*current.columns)
     keyed = (
         both.where(F.col(key).isNotNull())
         .groupBy(key)

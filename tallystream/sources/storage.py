@@ -97,20 +97,37 @@ class SnapshotTable:
         versions = self._versions()
         return versions[-1] if versions else None
 
-    def read(self) -> DataFrame:
-        version = self.current_version()
+    def has_version(self, version: int) -> bool:
+        return self._fs.exists(f"v{version:06d}", _SUCCESS)
+
+    def latest_before(self, version: int) -> int | None:
+        """The newest complete snapshot with a number below ``version``."""
+        older = [v for v in self._versions() if v < version]
+        return older[-1] if older else None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The newest complete snapshot, or the given one."""
         if version is None:
-            raise FileNotFoundError(f"no table at {self.path}")
+            version = self.current_version()
+        if version is None or not self.has_version(version):
+            raise FileNotFoundError(f"no table at {self.path}" + ("" if version is None else f" v{version}"))
         return self.spark.read.parquet(self._fs.qualified(f"v{version:06d}"))
 
-    def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next snapshot and return its number.
+    def write(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as a snapshot and return its number.
 
-        The snapshot folder must not exist yet, so two concurrent writers
-        cannot both commit the same number.
+        Without ``version`` the next number is taken and the folder must not
+        exist yet, so two concurrent writers cannot both commit it. With an
+        explicit ``version`` (for example one per micro-batch) a complete
+        snapshot of that number is kept as it is, and an incomplete one left
+        by a failed run is rewritten, so replaying the write is harmless.
         """
-        version = (self.current_version() or 0) + 1
-        df.write.mode("errorifexists").parquet(self._fs.qualified(f"v{version:06d}"))
+        if version is None:
+            version = (self.current_version() or 0) + 1
+            df.write.mode("errorifexists").parquet(self._fs.qualified(f"v{version:06d}"))
+            return version
+        if not self.has_version(version):
+            df.write.mode("overwrite").parquet(self._fs.qualified(f"v{version:06d}"))
         return version
 
 
