@@ -155,8 +155,11 @@ def user_sessions(visits: DataFrame, gap_seconds: int = 1800, chunk_seconds: int
         F.last("last_start", ignorenulls=True).over(by_user.rowsBetween(Window.unboundedPreceding, -1)),
     ).drop("last_start")
     v = v.join(carried, ["id_user", "chunk"])
+    # A range frame includes every visit at the same time: tied visits may be
+    # sorted differently here than when ``is_start`` was set, and they belong
+    # to one session.
     running = F.max(F.when(F.col("is_start"), F.col("t"))).over(
-        in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     v = v.withColumn("session_t", F.coalesce(running, F.col("carry_in")))
 

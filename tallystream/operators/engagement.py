@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 from .ranking import global_row_number, top_k_per_group
 
-ONE = F.lit(1)
-
 
 def _count(name: str = "views"):
-    return F.count(ONE).alias(name)
+    return F.count(F.lit(1)).alias(name)
 
 
 def unique_viewers(visits: DataFrame) -> DataFrame:
@@ -51,7 +49,7 @@ def visitor_activity(visits: DataFrame) -> DataFrame:
         visits.where(F.col("id_user").isNotNull())
         .groupBy("id_user")
         .agg(
-            F.count(ONE).alias("visits"),
+            F.count(F.lit(1)).alias("visits"),
             F.count_distinct("id_video").alias("videos"),
             F.min("visit_date").alias("first_visit"),
             F.max("visit_date").alias("last_visit"),
@@ -66,7 +64,7 @@ def views_per_category_language(visits: DataFrame, catalogue: DataFrame) -> Data
     return (
         per_video.join(catalogue.select("id_video", "id_language", "category"), "id_video")
         .groupBy("id_language", "category")
-        .agg(F.sum("views").cast("bigint").alias("views"), F.count(ONE).alias("videos"))
+        .agg(F.sum("views").cast("bigint").alias("views"), F.count(F.lit(1)).alias("videos"))
     )
 
 
@@ -171,7 +169,7 @@ def uploader_leaderboard(visits: DataFrame, catalogue: DataFrame) -> DataFrame:
     per_uploader = (
         per_video.join(catalogue.select("id_video", F.col("id_user").alias("uploader")), "id_video")
         .groupBy("uploader")
-        .agg(F.sum("views").cast("bigint").alias("views"), F.count(ONE).alias("videos_watched"))
+        .agg(F.sum("views").cast("bigint").alias("views"), F.count(F.lit(1)).alias("videos_watched"))
     )
     return global_row_number(per_uploader, [F.desc("views"), F.asc("uploader")], "rank").select(
         "uploader", "views", "videos_watched", "rank"
