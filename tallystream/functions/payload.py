@@ -44,8 +44,8 @@ _PARSE_OPTIONS = {
 # Accepted visit-time text: date, space or T, time, 1-6 fraction digits, offset.
 TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
 _OFFSET_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
-# The text of a JSON object ends with its closing brace (JSON white space may follow).
-_ENDS_AS_OBJECT = r"\}[ \t\n\r]*$"
+# JSON white space, which may follow the closing brace of an object.
+_JSON_SPACE = " \t\n\r"
 # Epoch seconds are accepted below the year 10000.
 _MAX_EPOCH_SECONDS = 253402300800
 
@@ -67,7 +67,7 @@ def parse_payload(payload: Column) -> Column:
     whole_object = (
         (F.length(payload) > 0)
         & F.is_valid_utf8(text)
-        & text.rlike(_ENDS_AS_OBJECT)
+        & F.endswith(F.rtrim(text, F.lit(_JSON_SPACE)), F.lit("}"))
         & parsed.isNotNull()
         & parsed.getField(_CORRUPT).isNull()
     )
@@ -82,7 +82,10 @@ def with_parsed_payload(df: DataFrame, payload: str = "payload", name: str = "_p
     into a plain projection, the optimizer would inline ``from_json`` into
     every reference and parse the payload once per reference.
     """
-    return df.select("*", F.explode(F.array(parse_payload(F.col(payload)))).alias(name))
+    staged = df.select("*", parse_payload(F.col(payload)).alias(f"{name}_staged"))
+    # The parse stays in a projection, where common subexpressions are
+    # evaluated once; only the finished column goes through the generator.
+    return staged.select(*df.columns, F.explode(F.array(f"{name}_staged")).alias(name))
 
 
 def json_type(value: Column) -> Column:
