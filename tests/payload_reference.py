@@ -67,3 +67,29 @@ def decode(payload: bytes | None):
     if obj is None:
         return (None,) * 5
     return tuple(decode_id(obj.get(f)) for f in ID_FIELDS) + (decode_time(obj.get("visit_date")),)
+
+
+def reason(payload: bytes | None) -> str:
+    """Why a record is not a complete visit, or 'ok'."""
+    if payload is None:
+        return "null_payload"
+    if len(payload) == 0:
+        return "empty_payload"
+    try:
+        payload.decode("utf-8")
+    except UnicodeDecodeError:
+        return "not_utf8"
+    obj = parse_object(payload)
+    if obj is None:
+        return "not_object"
+    fields = ID_FIELDS + ("visit_date",)
+    values = decode(payload)
+    if any(obj.get(f) is not None and v is None for f, v in zip(fields, values)):
+        return "bad_value"
+    if any(v is None for v in values):
+        return "missing_value"
+    return "ok"
+
+
+def payload_text(payload: bytes | None):
+    return None if payload is None else payload.decode("utf-8", errors="replace")
