@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.storage import staged
 from .ranking import top_k_per_group
 
 MICROS = 1_000_000
@@ -134,11 +135,13 @@ def user_sessions(visits: DataFrame, gap_seconds: int = 1800, chunk_seconds: int
     starts in come from a per-chunk summary (one row per user and chunk).
     """
     gap = gap_seconds * MICROS
-    v = _dated(visits, "id_user").select(
-        "id_user",
-        "id_video",
-        F.unix_micros("visit_date").alias("t"),
-    ).withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_seconds * MICROS)))
+    # The narrow visits feed four branches; they are written once.
+    v = staged(
+        _dated(visits, "id_user")
+        .select("id_user", "id_video", F.unix_micros("visit_date").alias("t"))
+        .withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_seconds * MICROS))),
+        "session_visits",
+    )
     in_chunk = Window.partitionBy("id_user", "chunk").orderBy("t")
     by_user = Window.partitionBy("id_user").orderBy("chunk")
 
@@ -185,11 +188,16 @@ def top_videos_per_day(daily: DataFrame, k: int = 10) -> DataFrame:
 
 
 def trending(daily: DataFrame, k: int = 10) -> DataFrame:
-    """Per day, the ``k`` videos whose views grew most over the day before."""
-    prev = daily.select("id_video", F.date_add("day", 1).alias("day"), F.col("views").alias("prev_views"))
+    """Per day, the ``k`` videos whose views grew most over the day before.
+
+    The day before is read with a range frame of exactly one day over each
+    video's days (a video has one row per day with views), so ``daily`` is
+    used once and never joined with itself.
+    """
+    day_number = F.unix_date("day")
+    day_before = Window.partitionBy("id_video").orderBy(day_number).rangeBetween(-1, -1)
     growth = (
-        daily.join(prev, ["id_video", "day"], "left")
-        .withColumn("prev_views", F.coalesce("prev_views", F.lit(0)).cast("bigint"))
+        daily.withColumn("prev_views", F.coalesce(F.sum("views").over(day_before), F.lit(0)).cast("bigint"))
         .withColumn("growth", F.col("views") - F.col("prev_views"))
     )
     ranked = top_k_per_group(growth, ["day"], [F.desc("growth"), F.asc("id_video")], k)

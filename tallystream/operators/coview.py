@@ -3,7 +3,7 @@ clusters of strongly co-viewed videos."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import shared_root
@@ -11,40 +11,64 @@ from .ranking import top_k_per_group
 
 
 def baskets(visits: DataFrame, max_videos: int = 100) -> DataFrame:
-    """Distinct ``(id_user, day, id_video)`` of each user-day basket with at
-    most ``max_videos`` videos; larger baskets are crawler traffic."""
+    """``(id_user, day, videos)``: the sorted distinct videos of each user-day
+    basket with at most ``max_videos`` videos; larger baskets are crawler
+    traffic and are left out.
+
+    Basket sizes are counted before any list is built, so no list ever holds
+    more than ``max_videos`` ids, however busy a crawler is.
+    """
     items = (
         visits.where(F.col("id_user").isNotNull() & F.col("id_video").isNotNull() & F.col("visit_date").isNotNull())
         .select("id_user", F.to_date("visit_date").alias("day"), "id_video")
         .distinct()
     )
-    sizes = items.groupBy("id_user", "day").agg(F.count(F.lit(1)).alias("_size"))
-    small = sizes.where(F.col("_size") <= max_videos).drop("_size")
-    return items.join(small, ["id_user", "day"], "left_semi")
+    sized = items.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("id_user", "day")))
+    return (
+        sized.where(F.col("_size") <= max_videos)
+        .groupBy("id_user", "day")
+        .agg(F.sort_array(F.collect_list("id_video")).alias("videos"))
+    )
+
+
+def basket_pairs(videos):
+    """Every pair ``(a, b)`` with ``a < b`` of a sorted array of distinct ids."""
+    return F.flatten(
+        F.transform(
+            videos,
+            lambda a, i: F.transform(F.slice(videos, i + 2, F.size(videos)), lambda b: F.struct(a.alias("video_a"), b.alias("video_b"))),
+        )
+    )
 
 
 def coview_pairs(visits: DataFrame, max_videos: int = 100, min_baskets: int = 2) -> DataFrame:
     """``(video_a, video_b, baskets)`` with ``video_a < video_b`` for pairs that
     share at least ``min_baskets`` baskets.
 
-    Pairs are formed inside one basket only, and a basket holds at most
-    ``max_videos`` videos, so a basket yields at most
-    ``max_videos * (max_videos - 1) / 2`` pairs. Pair counts are combined
+    Pairs are generated inside one basket only (at most ``max_videos``
+    videos, so at most ``max_videos * (max_videos - 1) / 2`` pairs), in one
+    pass over the baskets with no self-join; pair counts are combined
     map-side before they are shuffled.
     """
-    b = baskets(visits, max_videos)
-    left = b.select("id_user", "day", F.col("id_video").alias("video_a"))
-    right = b.select("id_user", "day", F.col("id_video").alias("video_b"))
-    pairs = left.join(right, ["id_user", "day"]).where(F.col("video_a") < F.col("video_b"))
-    counts = pairs.groupBy("video_a", "video_b").agg(F.count(F.lit(1)).alias("baskets"))
+    pairs = baskets(visits, max_videos).select(F.explode(basket_pairs(F.col("videos"))).alias("p"))
+    counts = pairs.groupBy(F.col("p.video_a").alias("video_a"), F.col("p.video_b").alias("video_b")).agg(
+        F.count(F.lit(1)).alias("baskets")
+    )
     return counts.where(F.col("baskets") >= min_baskets)
 
 
 def related(pairs: DataFrame, k: int = 5) -> DataFrame:
-    """For each video, its ``k`` most co-viewed videos (ties to the smaller id)."""
-    both = pairs.select(F.col("video_a").alias("id_video"), F.col("video_b").alias("related_video"), "baskets").unionByName(
-        pairs.select(F.col("video_b").alias("id_video"), F.col("video_a").alias("related_video"), "baskets")
-    )
+    """For each video, its ``k`` most co-viewed videos (ties to the smaller id).
+    Both directions of a pair come from one pass over the pairs."""
+    both = pairs.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("video_a").alias("id_video"), F.col("video_b").alias("related_video")),
+                F.struct(F.col("video_b").alias("id_video"), F.col("video_a").alias("related_video")),
+            )
+        ).alias("d"),
+        "baskets",
+    ).select("d.id_video", "d.related_video", "baskets")
     ranked = top_k_per_group(both, ["id_video"], [F.desc("baskets"), F.asc("related_video")], k)
     return ranked.select("id_video", F.col("rank").cast("int"), "related_video", "baskets")
 

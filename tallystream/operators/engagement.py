@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.storage import staged
 from .ranking import global_row_number, top_k_per_group
 
 
@@ -171,6 +172,8 @@ def uploader_leaderboard(visits: DataFrame, catalogue: DataFrame) -> DataFrame:
         .groupBy("uploader")
         .agg(F.sum("views").cast("bigint").alias("views"), F.count(F.lit(1)).alias("videos_watched"))
     )
+    # Numbering reads its input twice; the per-uploader totals are written once.
+    per_uploader = staged(per_uploader, "uploader_views")
     return global_row_number(per_uploader, [F.desc("views"), F.asc("uploader")], "rank").select(
         "uploader", "views", "videos_watched", "rank"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..config import fresh_dir
 from ..operators import maintain, sampling
 from ..operators.visits import POSITION
-from ..sources.storage import SnapshotTable
+from ..sources.storage import SnapshotTable, staged
 from .inputs import incoming_serving_rows, newest_totals, table, views_per_video, visit_rows
 
 
@@ -95,7 +95,7 @@ def draw_visitors_with_replacement(spark: SparkSession, tables_dir: str, n: int
 
 
 def draw_videos_by_views(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
-    weights = views_per_video(spark, tables_dir).where(F.col("id_video").isNotNull())
+    weights = staged(views_per_video(spark, tables_dir).where(F.col("id_video").isNotNull()), "video_weights")
     return sampling.weighted_draws(weights, "id_video", "count", n)
 
 

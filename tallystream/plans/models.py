@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..config import fresh_dir
 from ..operators import activity, forecast, model
-from ..sources.storage import SnapshotTable
+from ..sources.storage import SnapshotTable, staged
 from .inputs import catalogue_with_category, table, visit_rows
 
 
@@ -42,8 +42,8 @@ def daily_views_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasonal-mean forecast of each video's daily views for the week after
     the last day of the data (the last day with visits not dated after the
     newest broker time)."""
-    visits = visit_rows(spark, tables_dir)
-    newest = visits.agg(F.max("broker_time")).first()[0]
-    dated = visits.where(F.col("visit_date") <= F.lit(newest))
-    last_day = dated.agg(F.max(F.to_date("visit_date"))).first()[0]
-    return forecast.seasonal_forecast(activity.daily_views(dated), F.lit(last_day))
+    newest = table(spark, tables_dir, "visit_messages").agg(F.max("broker_time")).first()[0]
+    dated = visit_rows(spark, tables_dir).where(F.col("visit_date") <= F.lit(newest))
+    daily = staged(activity.daily_views(dated), "daily_views")
+    last_day = daily.agg(F.max("day")).first()[0]
+    return forecast.seasonal_forecast(daily, F.lit(last_day))

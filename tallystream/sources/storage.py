@@ -20,8 +20,11 @@ Two layouts, both plain Parquet on any Hadoop-compatible file system:
 from __future__ import annotations
 
 import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ..config import fresh_dir
+
 _SUCCESS = "_SUCCESS"
 _VERSION_DIR = re.compile(r"^v(\d{6,})$")
 _BATCH_DIR = re.compile(r"^batch_id=(\d+)$")
@@ -175,3 +178,16 @@ class BatchLog:
             names = [field.split()[0] for field in schema.split(",")]
             df = df.select(*names)
         return df
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh folder under the shared
+    checkpoint folder and read it back.
+
+    For a job that uses one expensive intermediate result in several
+    branches: it is computed once instead of once per branch, its lineage is
+    cut, and a lost executor re-reads files instead of recomputing it.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
