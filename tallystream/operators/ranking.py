@@ -72,8 +72,10 @@ def position_in_group(df: DataFrame, group: list[str], order: list[str], name: s
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in ``order`` with their rank 1..k.
 
-    Meant for aggregated input (one row per item and group), where a group
-    holds at most one row per item.
+    A ``row_number() <= k`` filter lets Spark insert a partial group limit
+    before the shuffle (``WindowGroupLimit``): every map task forwards at most
+    ``k`` rows per group, so the task that ranks a group receives at most
+    ``k`` rows per map task however many items the group holds.
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
