@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ..config import fresh_dir
 from ..functions.hashing import in_sample
 from ..operators import activity, catalogue, coview, engagement, quality, sketches
-from ..operators.visits import visits, with_visit_id
-from ..sources.storage import SnapshotTable
+from ..operators.visits import complete_visits, visits, with_visit_id
+from ..sources.storage import BatchLog, SnapshotTable
+from ..streaming.ingest import LOG_COLUMNS
 from .inputs import catalogue_with_category, newest_totals, table, views_per_video, visit_rows
 
 
@@ -151,8 +152,19 @@ def sampled_category_share(spark: SparkSession, tables_dir: str, one_in: int = 1
 # --- quality -------------------------------------------------------------------
 
 
-def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quarantine(table(spark, tables_dir, "visit_messages"))
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Validate the records: complete visits are appended to a visit fact
+    log, the others to a quarantine table with their reason; returns the
+    quarantine table. The streaming ingest job writes the same quarantine
+    for every micro-batch."""
+    root = root or fresh_dir(spark, "validated_visits")
+    messages = table(spark, tables_dir, "visit_messages")
+    BatchLog(spark, f"{root}/visit_log").append(
+        with_visit_id(complete_visits(visits(messages))).select(*LOG_COLUMNS), 0
+    )
+    rejects = BatchLog(spark, f"{root}/quarantine")
+    rejects.append(quality.quarantine(messages), 0)
+    return rejects.read(quality.QUARANTINE_SCHEMA)
 
 
 def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

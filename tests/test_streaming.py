@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallystream.operators import activity
 from tallystream.operators.aggregate import count_by_key
 from tallystream.operators.maintain import replace_by_key
+from tallystream.operators.quality import quarantine
 from tallystream.operators.visits import visits, with_visit_id
 from tallystream.sources.tables import read_table
 from tallystream.sources.topic import Topic, read_stream
@@ -69,6 +70,7 @@ def test_ingest_in_many_batches_equals_batch(spark, topic_dir, expected, tmp_pat
     assert rows(job.counter_table()) == expected["counts"]
     newest = job.counter_change_feed().groupBy("id_video").agg(F.max("count").alias("count"))
     assert rows(newest) == expected["counts"]
+    assert rows(job.quarantine_table()) == rows(quarantine(spark.read.parquet(str(topic_dir))))
 
 
 def test_ingest_restart_resumes_without_double_counting(spark, topic_dir, expected, tmp_path):
@@ -91,15 +93,17 @@ def test_ingest_restart_resumes_without_double_counting(spark, topic_dir, expect
 
 def test_replayed_batch_changes_nothing(spark, sf001, tmp_path):
     job = VisitIngest(spark, str(tmp_path / "ingest"))
-    batch = visits(spark.read.parquet(f"{sf001}/visit_messages.parquet"))
+    records = spark.read.parquet(f"{sf001}/visit_messages.parquet").dropDuplicates(["topic_partition", "topic_offset"])
+    batch = visits(records)
     # a crash after the log write: the log holds batch 0, the counters do not
     job.log.append(with_visit_id(batch).select(*LOG_COLUMNS), 0)
-    job.process_batch(batch, 0)
-    job.process_batch(batch, 0)
-    job.process_batch(batch, 1)
+    job.process_batch(records, 0)
+    job.process_batch(records, 0)
+    job.process_batch(records, 1)
     assert job.log.committed_batches() == [0, 1]
     twice = count_by_key(batch.unionByName(batch), "id_video")
     assert rows(job.counter_table()) == rows(twice)
+    assert rows(job.quarantine_table()) == rows(quarantine(records).unionByName(quarantine(records)))
 
 
 def test_running_and_hourly_counts_equal_batch(spark, topic_dir, expected, tmp_path):
