@@ -90,7 +90,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     for _ in range(max_rounds):
         from_neighbours = e.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
         proposed = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
-        proposed = proposed.checkpoint()
         label_of_label = proposed.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
         jumped = (
             proposed.join(label_of_label, "label", "left")
