@@ -25,8 +25,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-REQUIRED = ("url",)
-
 
 def _quote(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'

@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import payload_reference as ref
-from tallystream.operators import coview, forecast, quality, ranking, sampling, sketches
-from tallystream.plans import analytics, maintenance
+from tallystream.operators import coview, forecast, ranking, sampling
+from tallystream.plans import analytics
 
 
 def _decoded(path):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import Row
 
 from tallystream.operators import maintain
 from tallystream.operators.aggregate import count_by_key, max_by_key
