@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import fresh_dir
 from ..functions.hashing import in_sample
 from ..operators import activity, catalogue, coview, engagement, quality, sketches
-from ..operators.visits import complete_visits, visits, with_visit_id
+from ..operators.visits import distinct_records, visits, with_visit_id
 from ..sources.storage import BatchLog, SnapshotTable
 from ..streaming.ingest import LOG_COLUMNS
 from .inputs import catalogue_with_category, newest_totals, table, views_per_video, visit_rows
@@ -156,14 +157,16 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str, root: str | No
     """Validate the records: complete visits are appended to a visit fact
     log, the others to a quarantine table with their reason; returns the
     quarantine table. The streaming ingest job writes the same quarantine
-    for every micro-batch."""
+    for every micro-batch. Records are decoded once for both outputs."""
     root = root or fresh_dir(spark, "validated_visits")
-    messages = table(spark, tables_dir, "visit_messages")
-    BatchLog(spark, f"{root}/visit_log").append(
-        with_visit_id(complete_visits(visits(messages))).select(*LOG_COLUMNS), 0
-    )
-    rejects = BatchLog(spark, f"{root}/quarantine")
-    rejects.append(quality.quarantine(messages), 0)
+    checked = quality.classify(table(spark, tables_dir, "visit_messages")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        complete = distinct_records(checked.where(F.col("reason") == quality.OK))
+        BatchLog(spark, f"{root}/visit_log").append(with_visit_id(complete).select(*LOG_COLUMNS), 0)
+        rejects = BatchLog(spark, f"{root}/quarantine")
+        rejects.append(quality.rejected(checked), 0)
+    finally:
+        checked.unpersist()
     return rejects.read(quality.QUARANTINE_SCHEMA)
 
 

@@ -20,6 +20,7 @@ data source on the executors.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,7 +124,7 @@ class JdbcStore:
             self._run_in_transaction([f"CREATE TABLE {ledger} (target VARCHAR(256), batch VARCHAR(256))"])
         if not self.table_exists(table):
             self._write(df.limit(0), table)
-        staging = f"{table}_staging_{abs(hash(batch)) % 10**8}"
+        staging = f"{table}_staging_{hashlib.md5(batch.encode()).hexdigest()[:8]}"
         self._write(df, staging, mode="overwrite")
         cols = ", ".join(_quote(c) for c in df.columns)
         target = table.replace("'", "''")

@@ -149,3 +149,15 @@ def test_serving_job_in_many_batches(spark, sf001, tmp_path):
     want = replace_by_key(read_table(spark, sf001, "video_views"), incoming.select("id_video", "video", "count"), "id_video")
     assert rows(job.table()) == rows(want)
     assert job.serving.current_version() >= 4
+
+
+def test_serving_job_reads_the_ingest_change_feed(spark, topic_dir, sf001, tmp_path):
+    ingest = VisitIngest(spark, str(tmp_path / "ingest"))
+    ingest.run_available(Topic(folder=str(topic_dir), max_per_trigger=1), 600)
+    titles = CachedLookup(lambda: read_table(spark, sf001, "video"), ["id_video", "title"])
+    serve = ServingRefresh(spark, str(tmp_path / "serving"), str(tmp_path / "cp"), titles)
+    serve.run_available(read_change_feed(spark, ingest.changes.path, max_files_per_trigger=2), 600)
+    batch = visits(spark.read.parquet(str(topic_dir)))
+    counts = count_by_key(batch, "id_video")
+    want = counts.join(read_table(spark, sf001, "video").select("id_video", F.col("title").alias("video")), "id_video")
+    assert rows(serve.table()) == rows(want.select("id_video", "video", "count"))
