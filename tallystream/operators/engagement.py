@@ -98,6 +98,26 @@ def views_per_device_type(visits: DataFrame, device: DataFrame) -> DataFrame:
     )
 
 
+def views_per_country_language(visits: DataFrame, visitors: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per (viewer's home country, video language): visits and distinct
+    viewers, for visits of known visitors to catalogue videos.
+
+    Visits are first reduced to (user, video) counts, so the joins to the
+    visitor and catalogue tables see one row per pair, not per visit.
+    """
+    pairs = (
+        visits.where(F.col("id_user").isNotNull() & F.col("id_video").isNotNull())
+        .groupBy("id_user", "id_video")
+        .agg(_count("n"))
+    )
+    joined = pairs.join(visitors.select("id_user", "id_country"), "id_user").join(
+        catalogue.select("id_video", "id_language"), "id_video"
+    )
+    return joined.groupBy("id_country", "id_language").agg(
+        F.sum("n").cast("bigint").alias("views"), F.count_distinct("id_user").alias("viewers")
+    )
+
+
 AGE_BANDS = [(18, "<18"), (25, "18-24"), (35, "25-34"), (50, "35-49"), (65, "50-64")]
 OLDEST_BAND = "65+"
 

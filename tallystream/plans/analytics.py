@@ -38,6 +38,13 @@ def views_by_age_band_category(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def views_per_country_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits and viewers per viewer home country and video language."""
+    return engagement.views_per_country_language(
+        visit_rows(spark, tables_dir), table(spark, tables_dir, "visitors"), table(spark, tables_dir, "video")
+    )
+
+
 def views_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.views_by_hour_of_day(visit_rows(spark, tables_dir), catalogue_with_category(spark, tables_dir))
 
