@@ -9,6 +9,25 @@ from pyspark.sql import SparkSession
 
 UTC = "UTC"
 
+# Settings for large clusters (hundreds of executors, tens of TB per job).
+# Shuffle partitions start high and adaptive execution coalesces them to about
+# the advisory size, so no task holds more than a few hundred MB; skewed join
+# partitions are split; file splits stay near 256 MB; streaming state lives in
+# RocksDB, so all-time totals for millions of keys do not live on the JVM heap.
+LARGE_CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": UTC,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def use_utc(spark: SparkSession) -> None:
     """Evaluate every time expression in UTC.
