@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 import payload_reference as ref
@@ -69,3 +70,22 @@ def test_whole_table_matches_reference(spark, data_dir, folder):
     rows = duckdb.sql(f"select topic_partition, topic_offset, payload from '{path}'").fetchall()
     expected = {(p, o): ref.decode(pl) for p, o, pl in rows}
     assert got == expected
+
+
+def test_published_messages_decode_back_exactly(spark, sf001, tmp_path):
+    from tallystream.operators.visits import complete_visits
+    from tallystream.sources.topic import Topic, encode_visits, publish
+
+    source = complete_visits(visits(spark.read.parquet(f"{sf001}/visit_messages.parquet")))
+    folder = str(tmp_path / "published")
+    publish(encode_visits(source), Topic(folder=folder))
+    sent = spark.read.parquet(folder)
+    assert sent.count() == source.count()
+    back = sent.select(
+        "topic_partition", "topic_offset", F.lit(None).cast("timestamp").alias("broker_time"),
+        F.col("value").cast("binary").alias("payload"),
+    )
+    decoded = {(r.topic_partition, r.topic_offset): tuple(r)[3:] for r in decode_messages(back).collect()}
+    original = {(r.topic_partition, r.topic_offset): tuple(r)[3:] for r in source.collect()}
+    assert decoded == original
+    assert any(v[4].microsecond % 1000 for v in original.values())  # sub-millisecond digits were present

@@ -161,3 +161,18 @@ def test_serving_job_reads_the_ingest_change_feed(spark, topic_dir, sf001, tmp_p
     counts = count_by_key(batch, "id_video")
     want = counts.join(read_table(spark, sf001, "video").select("id_video", F.col("title").alias("video")), "id_video")
     assert rows(serve.table()) == rows(want.select("id_video", "video", "count"))
+
+
+def test_streamed_daily_viewer_estimates_within_bound(spark, topic_dir, tmp_path):
+    records = read_stream(spark, Topic(folder=str(topic_dir), max_per_trigger=1))
+    log = sq.Changelog(spark, str(tmp_path / "viewers"))
+    log.run(sq.daily_viewer_sketches(sq.decoded_visits(records)), str(tmp_path / "cp"), timeout_seconds=600)
+    got = {r.day: r.users_est for r in log.latest(["day"], "users_est").collect()}
+    exact = {
+        r.day: r.active_users
+        for r in activity.daily_active_users(visits(spark.read.parquet(str(topic_dir)))).collect()
+        if r.active_users > 0
+    }
+    assert set(got) == set(exact)
+    for day, n in exact.items():
+        assert abs(got[day] - n) <= 0.03 * n
