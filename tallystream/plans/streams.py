@@ -10,18 +10,16 @@ checkpoint folder, so a rerun never sees an earlier run's state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..config import fresh_dir, use_utc
-from ..operators.aggregate import count_by_key
 from ..operators.catalogue import split_required
 from ..operators.enrich import CachedLookup
 from ..operators.visits import complete_visits, with_visit_id
-from ..sources.storage import BatchLog, SnapshotTable
+from ..sources.storage import BatchLog
 from ..sources.tables import VIDEO_SCHEMA, VISITORS_SCHEMA, read_table
 from ..sources.topic import Topic, encode_visits, publish, read_stream
 from ..streaming import queries as sq
-from ..streaming.ingest import LOG_COLUMNS, LOG_SCHEMA, VisitIngest
+from ..streaming.ingest import LOG_COLUMNS, LOG_SCHEMA, VisitIngest, rebuild_counters
 from ..streaming.runner import AVAILABLE_NOW
 from ..streaming.serve import ServingRefresh, read_change_feed
 from .inputs import table, visit_rows
@@ -132,19 +130,11 @@ def counter_change_stream(spark: SparkSession, tables_dir: str, max_files_per_tr
 
 
 def rebuild_counters_from_log(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Recount the counter table from the fact log into a new counter table and
-    a new change feed whose first batch is a full snapshot (version 0)."""
-    root = root or fresh_dir(spark, "rebuilt_counters")
-    counts = count_by_key(visit_rows(spark, tables_dir), "id_video")
-    counters = SnapshotTable(spark, f"{root}/counters")
-    counters.write(counts, 1)
-    snapshot = counters.read(1)
-    BatchLog(spark, f"{root}/counter_changes").append(
-        snapshot.select("id_video", "count", F.lit(0).cast("bigint").alias("commit_version"),
-                        F.current_timestamp().alias("commit_time")),
-        0,
-    )
-    return counters.read()
+    """Recount the counter table from the visit fact log (here: the decoded
+    visits of the stored records) into a new counter table and a new change
+    feed that starts with a full snapshot."""
+    log = with_visit_id(visit_rows(spark, tables_dir)).select(*LOG_COLUMNS)
+    return rebuild_counters(spark, log, root or fresh_dir(spark, "rebuilt_counters"))
 
 
 # --- loads, log and publishing ---------------------------------------------------------

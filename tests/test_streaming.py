@@ -17,7 +17,7 @@ from tallystream.operators.visits import visits, with_visit_id
 from tallystream.sources.tables import read_table
 from tallystream.sources.topic import Topic, read_stream
 from tallystream.streaming import queries as sq
-from tallystream.streaming.ingest import LOG_COLUMNS, VisitIngest
+from tallystream.streaming.ingest import LOG_COLUMNS, VisitIngest, rebuild_counters
 from tallystream.streaming.serve import ServingRefresh, read_change_feed
 from tallystream.operators.enrich import CachedLookup
 
@@ -71,6 +71,10 @@ def test_ingest_in_many_batches_equals_batch(spark, topic_dir, expected, tmp_pat
     newest = job.counter_change_feed().groupBy("id_video").agg(F.max("count").alias("count"))
     assert rows(newest) == expected["counts"]
     assert rows(job.quarantine_table()) == rows(quarantine(spark.read.parquet(str(topic_dir))))
+    versions = job.counters.current_version()
+    rebuilt = rebuild_counters(spark, job.visit_log(), str(tmp_path / "rebuilt"))
+    assert rows(rebuilt) == expected["counts"]
+    assert job.counters.current_version() == versions
 
 
 def test_ingest_restart_resumes_without_double_counting(spark, topic_dir, expected, tmp_path):
