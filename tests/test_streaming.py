@@ -100,7 +100,7 @@ def test_replayed_batch_changes_nothing(spark, sf001, tmp_path):
     records = spark.read.parquet(f"{sf001}/visit_messages.parquet").dropDuplicates(["topic_partition", "topic_offset"])
     batch = visits(records)
     # a crash after the log write: the log holds batch 0, the counters do not
-    job.log.append(with_visit_id(batch).select(*LOG_COLUMNS), 0)
+    job.append_log(with_visit_id(batch).select(*LOG_COLUMNS), 0)
     job.process_batch(records, 0)
     job.process_batch(records, 0)
     job.process_batch(records, 1)
