@@ -26,7 +26,7 @@ def category_preference_model(spark: SparkSession, tables_dir: str, model_path:
     fitted = model.train(examples, features)
     path = model_path or fresh_dir(spark, "category_model")
     if fitted.model is not None:
-        fitted.model.write().overwrite().save(f"{path}/pipeline")
+        fitted.model.write().save(f"{path}/pipeline")
     out = SnapshotTable(spark, f"{path}/predictions")
     out.write(fitted.predict(features))
     predictions = out.read()

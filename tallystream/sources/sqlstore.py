@@ -20,7 +20,7 @@ data source on the executors.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,8 +124,8 @@ class JdbcStore:
             self._run_in_transaction([f"CREATE TABLE {ledger} (target VARCHAR(256), batch VARCHAR(256))"])
         if not self.table_exists(table):
             self._write(df.limit(0), table)
-        staging = f"{table}_staging_{hashlib.md5(batch.encode()).hexdigest()[:8]}"
-        self._write(df, staging, mode="overwrite")
+        staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
+        self._write(df, staging, mode="errorifexists")
         cols = ", ".join(_quote(c) for c in df.columns)
         target = table.replace("'", "''")
         tag = batch.replace("'", "''")
@@ -145,8 +145,8 @@ class JdbcStore:
             raise ValueError(f"incoming rows with NULL {key}")
         if not self.table_exists(table):
             self._write(incoming.limit(0), table)
-        staging = f"{table}_staging"
-        self._write(incoming, staging, mode="overwrite")
+        staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
+        self._write(incoming, staging, mode="errorifexists")
         cols = ", ".join(_quote(c) for c in incoming.columns)
         k = _quote(key)
         self._run_in_transaction(

@@ -1,33 +1,42 @@
 """File-backed tables with atomic replacement and replay-safe appends.
 
-Two layouts, both plain Parquet on any Hadoop-compatible file system:
+Two layouts, both plain Parquet on any Hadoop-compatible file system. Writes
+never delete or overwrite anything: every write goes to a new attempt folder,
+and an attempt counts only once Spark's job commit has written its
+``_SUCCESS`` marker. An attempt that failed half-way is simply never read.
 
 ``SnapshotTable``
-    A folder of numbered snapshots ``v000001/``, ``v000002/``, ... Each write
-    produces a complete new snapshot; it becomes the current table only once
-    Spark's job commit has written its ``_SUCCESS`` marker. Readers always
-    read the newest complete snapshot, so they see either the old table or
-    the new one, never a mix, and a job never overwrites the data it reads.
+    Numbered snapshots, ``v000001-<attempt>/``, ``v000002-<attempt>/``, ...
+    Each write produces a complete new snapshot. Readers read the newest
+    complete one, so they see either the old table or the new one, never a
+    mix, and a job never overwrites the data it reads. With an explicit
+    number (one per micro-batch) a number that is already complete is not
+    written again, which makes replays harmless.
 
 ``BatchLog``
     An append-only table with one folder per micro-batch,
-    ``batch_id=<n>/``. A batch whose folder already holds ``_SUCCESS`` is
-    skipped, so replaying a batch after a restart appends nothing; a batch
-    that failed half-way is rewritten in full. Readers only see committed
-    batches.
+    ``batch_id=<n>/attempt=<attempt>/``. A batch with a complete attempt is
+    skipped, so replaying a batch after a restart appends nothing; readers
+    read one complete attempt per batch.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import fresh_dir
 
 _SUCCESS = "_SUCCESS"
-_VERSION_DIR = re.compile(r"^v(\d{6,})$")
+_VERSION_DIR = re.compile(r"^v(\d{6,})-([0-9a-f]+)$")
 _BATCH_DIR = re.compile(r"^batch_id=(\d+)$")
+_ATTEMPT_DIR = re.compile(r"^attempt=([0-9a-f]+)$")
+
+
+def _attempt() -> str:
+    return uuid.uuid4().hex[:12]
 
 
 class TableFormatError(RuntimeError):
@@ -56,81 +65,84 @@ class _Fs:
     def is_dir(self, *parts: str) -> bool:
         return bool(self.fs.getFileStatus(self.path(*parts)).isDirectory())
 
-    def children(self) -> list[str]:
-        if not self.fs.exists(self.root):
+    def children(self, *parts: str) -> list[str]:
+        folder = self.path(*parts)
+        if not self.fs.exists(folder):
             return []
-        return [s.getPath().getName() for s in self.fs.listStatus(self.root)]
+        return [s.getPath().getName() for s in self.fs.listStatus(folder)]
 
     def qualified(self, *parts: str) -> str:
         return str(self.fs.makeQualified(self.path(*parts)).toString())
 
 
 class SnapshotTable:
-    """A table replaced atomically by writing numbered snapshots."""
+    """A table replaced atomically by writing numbered snapshots.
+
+    Meant for one writer at a time (a job and its restarts).
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._fs = _Fs(spark, self.path)
 
-    def _versions(self) -> list[int]:
-        """Complete snapshot numbers in ascending order.
+    def _complete(self) -> dict[int, str]:
+        """Snapshot number -> folder of its first complete attempt.
 
         Raises :class:`TableFormatError` when the location holds something
         that is not a snapshot table.
         """
         if not self._fs.exists():
-            return []
+            return {}
         if not self._fs.is_dir():
             raise TableFormatError(f"{self.path} exists and is not a table folder")
-        versions = []
-        for name in self._fs.children():
+        found: dict[int, str] = {}
+        for name in sorted(self._fs.children()):
             m = _VERSION_DIR.match(name)
             if m:
                 if self._fs.exists(name, _SUCCESS):
-                    versions.append(int(m.group(1)))
+                    found.setdefault(int(m.group(1)), name)
             elif not name.startswith((".", "_")):
                 raise TableFormatError(f"{self.path} holds {name!r}, which is not a snapshot")
-        return sorted(versions)
+        return found
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return bool(self._complete())
 
     def current_version(self) -> int | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
+        versions = self._complete()
+        return max(versions) if versions else None
 
     def has_version(self, version: int) -> bool:
-        return self._fs.exists(f"v{version:06d}", _SUCCESS)
+        return version in self._complete()
 
     def latest_before(self, version: int) -> int | None:
         """The newest complete snapshot with a number below ``version``."""
-        older = [v for v in self._versions() if v < version]
-        return older[-1] if older else None
+        older = [v for v in self._complete() if v < version]
+        return max(older) if older else None
 
     def read(self, version: int | None = None) -> DataFrame:
         """The newest complete snapshot, or the given one."""
+        found = self._complete()
         if version is None:
-            version = self.current_version()
-        if version is None or not self.has_version(version):
+            version = max(found) if found else None
+        if version is None or version not in found:
             raise FileNotFoundError(f"no table at {self.path}" + ("" if version is None else f" v{version}"))
-        return self.spark.read.parquet(self._fs.qualified(f"v{version:06d}"))
+        return self.spark.read.parquet(self._fs.qualified(found[version]))
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as a snapshot and return its number.
 
-        Without ``version`` the next number is taken and the folder must not
-        exist yet, so two concurrent writers cannot both commit it. With an
-        explicit ``version`` (for example one per micro-batch) a complete
-        snapshot of that number is kept as it is, and an incomplete one left
-        by a failed run is rewritten, so replaying the write is harmless.
+        Without ``version`` the next number is taken. With an explicit
+        ``version`` (for example one per micro-batch) a number that already has
+        a complete snapshot is kept as it is, so replaying the write is
+        harmless.
         """
         if version is None:
             version = (self.current_version() or 0) + 1
-            df.write.mode("errorifexists").parquet(self._fs.qualified(f"v{version:06d}"))
+        elif self.has_version(version):
             return version
-        if not self.has_version(version):
-            df.write.mode("overwrite").parquet(self._fs.qualified(f"v{version:06d}"))
+        df.write.mode("errorifexists").parquet(self._fs.qualified(f"v{version:06d}-{_attempt()}"))
         return version
 
 
@@ -143,37 +155,47 @@ class BatchLog:
         self.partition_by = partition_by or []
         self._fs = _Fs(spark, self.path)
 
-    def committed_batches(self) -> list[int]:
-        batches = []
+    def _committed_attempt(self, batch_folder: str) -> str | None:
+        for name in sorted(self._fs.children(batch_folder)):
+            if _ATTEMPT_DIR.match(name) and self._fs.exists(batch_folder, name, _SUCCESS):
+                return name
+        return None
+
+    def _committed(self) -> dict[int, str]:
+        found = {}
         for name in self._fs.children():
             m = _BATCH_DIR.match(name)
-            if m and self._fs.exists(name, _SUCCESS):
-                batches.append(int(m.group(1)))
-        return sorted(batches)
+            if m:
+                attempt = self._committed_attempt(name)
+                if attempt is not None:
+                    found[int(m.group(1))] = f"{name}/{attempt}"
+        return found
+
+    def committed_batches(self) -> list[int]:
+        return sorted(self._committed())
 
     def is_committed(self, batch_id: int) -> bool:
-        return self._fs.exists(f"batch_id={batch_id}", _SUCCESS)
+        return self._committed_attempt(f"batch_id={batch_id}") is not None
 
     def append(self, df: DataFrame, batch_id: int) -> bool:
         """Append one batch; returns False when it was already committed."""
         if self.is_committed(batch_id):
             return False
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self._fs.qualified(f"batch_id={batch_id}"))
+        writer.parquet(self._fs.qualified(f"batch_id={batch_id}", f"attempt={_attempt()}"))
         return True
 
     def read(self, schema: str | None = None) -> DataFrame:
         """Rows of all committed batches (without the batch number)."""
-        batches = self.committed_batches()
-        if not batches:
+        committed = self._committed()
+        if not committed:
             if schema is None:
                 raise FileNotFoundError(f"no committed batch at {self.path}")
             return self.spark.createDataFrame([], schema)
-        paths = [self._fs.qualified(f"batch_id={b}") for b in batches]
-        df = self.spark.read.option("basePath", self._fs.qualified()).parquet(*paths)
-        df = df.drop("batch_id")
+        paths = [self._fs.qualified(committed[b]) for b in sorted(committed)]
+        df = self.spark.read.parquet(*paths)
         if schema is not None:
             names = [field.split()[0] for field in schema.split(",")]
             df = df.select(*names)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import payload_reference as ref
 from tallystream.operators import coview, forecast, ranking, sampling
 from tallystream.plans import analytics
+from tallystream.sources.storage import SnapshotTable
 
 
 def _decoded(path):
@@ -216,5 +217,5 @@ def test_category_model_beats_majority_on_heldout(spark, data_dir, tmp_path):
     preds = models.category_preference_model(spark, tables, out)
     visitors = spark.read.parquet(f"{tables}/visitors.parquet").count()
     assert preds.count() == visitors and preds.where(F.col("predicted_category").isNull()).count() == 0
-    report = spark.read.parquet(f"{out}/heldout_report/v000001").first()
+    report = SnapshotTable(spark, f"{out}/heldout_report").read().first()
     assert report.model_accuracy >= report.baseline_accuracy

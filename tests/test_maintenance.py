@@ -140,3 +140,23 @@ def test_batch_log_skips_replayed_batches(spark, tmp_path):
     assert log.append(spark.createDataFrame([(2, 2)], KV), 1)
     assert rows(log.read(KV)) == [(1, 1), (2, 2)]
     assert log.committed_batches() == [0, 1]
+
+
+def test_half_written_attempts_are_ignored_and_left_alone(spark, tmp_path):
+    # a folder without the commit marker, as a crashed write leaves it (made up for the test)
+    partial = tmp_path / "log" / "batch_id=0" / "attempt=deadbeef0000"
+    partial.mkdir(parents=True)
+    (partial / "part-00000.parquet").write_bytes(b"not parquet")
+    log = BatchLog(spark, str(tmp_path / "log"))
+    assert not log.is_committed(0)
+    assert log.append(spark.createDataFrame([(1, 1)], KV), 0)
+    assert rows(log.read(KV)) == [(1, 1)]
+    assert (partial / "part-00000.parquet").exists()
+
+    snap_partial = tmp_path / "t" / "v000002-deadbeef0000"
+    snap_partial.mkdir(parents=True)
+    table = SnapshotTable(spark, str(tmp_path / "t"))
+    table.write(spark.createDataFrame([(1, 1)], KV), 1)
+    assert table.current_version() == 1
+    table.write(spark.createDataFrame([(2, 2)], KV), 2)
+    assert rows(table.read()) == [(2, 2)] and snap_partial.exists()
