@@ -56,6 +56,7 @@ def payload_text(payload: Column) -> Column:
 
 
 def is_utf8(payload: Column) -> Column:
+    """True when the payload bytes are valid UTF-8."""
     return F.is_valid_utf8(payload_text(payload))
 
 
@@ -95,6 +96,7 @@ def json_type(value: Column) -> Column:
 
 
 def is_json_null_or_absent(value: Column) -> Column:
+    """True when a field is missing from the object or holds JSON null."""
     return value.isNull() | (json_type(value) == F.lit("VOID"))
 
 

@@ -132,6 +132,7 @@ def completed_years(birth, at):
 
 
 def age_band(age):
+    """Age band label for a whole-year age: <18, 18-24, 25-34, 35-49, 50-64 or 65+."""
     expr = None
     for upper, label in AGE_BANDS:
         expr = F.when(age < upper, label) if expr is None else expr.when(age < upper, label)

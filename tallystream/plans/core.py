@@ -58,14 +58,17 @@ def backfill_video_views(spark: SparkSession, tables_dir: str, serving_path: str
 
 
 def distinct_watched_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct video ids seen in visits (NULL included once when present)."""
     return distinct_values(visit_rows(spark, tables_dir), "id_video")
 
 
 def distinct_video_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (video, language, category) tuples of the catalogue, categories as stored."""
     return distinct_values(table(spark, tables_dir, "video"), "id_video", "id_language", "category")
 
 
 def distinct_visitor_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (user, gender, country) tuples of the visitors, genders as stored."""
     return distinct_values(table(spark, tables_dir, "visitors"), "id_user", "gender", "id_country")
 
 

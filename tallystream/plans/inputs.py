@@ -13,6 +13,7 @@ from ..sources.tables import read_table
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One stored table of a tables folder, typed by its declared schema, in a UTC session."""
     use_utc(spark)
     return read_table(spark, tables_dir, name)
 

@@ -48,6 +48,7 @@ def merge_view_increments(spark: SparkSession, tables_dir: str, counter_path: st
 
 
 def insert_new_serving_rows(spark: SparkSession, tables_dir: str, serving_path: str | None = None) -> DataFrame:
+    """Insert-if-absent of the newest catalogue totals into a copy of the serving table."""
     incoming = incoming_serving_rows(spark, tables_dir)
     maintain.reject_null_keys(incoming, "id_video")
     serving = _serving_copy(spark, tables_dir, serving_path)
@@ -56,6 +57,7 @@ def insert_new_serving_rows(spark: SparkSession, tables_dir: str, serving_path:
 
 
 def delete_served_keys(spark: SparkSession, tables_dir: str, serving_path: str | None = None) -> DataFrame:
+    """Remove from a copy of the serving table every row whose key has a newer total."""
     incoming = incoming_serving_rows(spark, tables_dir)
     maintain.reject_null_keys(incoming, "id_video")
     serving = _serving_copy(spark, tables_dir, serving_path)
@@ -64,6 +66,7 @@ def delete_served_keys(spark: SparkSession, tables_dir: str, serving_path: str |
 
 
 def replace_serving_rows(spark: SparkSession, tables_dir: str, serving_path: str | None = None) -> DataFrame:
+    """Keyed replace of a copy of the serving table by the newest catalogue totals."""
     incoming = incoming_serving_rows(spark, tables_dir)
     maintain.reject_null_keys(incoming, "id_video")
     serving = _serving_copy(spark, tables_dir, serving_path)
@@ -72,14 +75,17 @@ def replace_serving_rows(spark: SparkSession, tables_dir: str, serving_path: str
 
 
 def flag_new_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each incoming serving key with whether the serving table lacks it."""
     return maintain.flag_new_keys(incoming_serving_rows(spark, tables_dir), table(spark, tables_dir, "video_views"), "id_video")
 
 
 def new_video_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming serving keys that the serving table does not hold yet."""
     return maintain.new_keys(incoming_serving_rows(spark, tables_dir), table(spark, tables_dir, "video_views"), "id_video")
 
 
 def visits_for_new_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visit rows of the videos that are new to the serving table."""
     keys = new_video_keys(spark, tables_dir)
     rows = visit_rows(spark, tables_dir).drop("broker_time")
     return maintain.rows_for_keys(rows, keys, "id_video").select(
@@ -91,10 +97,12 @@ def visits_for_new_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def draw_visitors_with_replacement(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
+    """Exactly n visitors drawn uniformly with replacement, repeatably (seeded hash per draw)."""
     return sampling.uniform_with_replacement(table(spark, tables_dir, "visitors"), "id_user", n)
 
 
 def draw_videos_by_views(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
+    """Exactly n videos drawn with probability proportional to their visits, repeatably."""
     weights = staged(views_per_video(spark, tables_dir).where(F.col("id_video").isNotNull()), "video_weights")
     return sampling.weighted_draws(weights, "id_video", "count", n)
 

@@ -28,6 +28,7 @@ STREAM_TIMEOUT_SECONDS = 3600
 
 
 def visit_topic(tables_dir: str, max_files_per_trigger: int | None = None) -> Topic:
+    """The stored visit records of a tables folder as a folder topic."""
     return Topic(folder=tables_dir, file_pattern="visit_messages.parquet", max_per_trigger=max_files_per_trigger)
 
 
@@ -79,6 +80,7 @@ def serve_video_views(spark: SparkSession, tables_dir: str, root: str | None = N
 
 
 def stream_running_video_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time visits per video kept by a streaming aggregate; every batch's new totals go to a changelog."""
     root = fresh_dir(spark, "running_counts")
     log = sq.Changelog(spark, f"{root}/changes")
     log.run(sq.running_counts(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint",
@@ -87,6 +89,7 @@ def stream_running_video_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stream_hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming visits per video and hour of visit time; late visits still count in their own hour."""
     root = fresh_dir(spark, "hourly_views")
     log = sq.Changelog(spark, f"{root}/changes")
     log.run(sq.hourly_counts(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint",
@@ -95,6 +98,7 @@ def stream_hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_approx_daily_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming estimate of distinct users per UTC day, kept as sketches in the stream state."""
     root = fresh_dir(spark, "daily_viewers")
     log = sq.Changelog(spark, f"{root}/changes")
     log.run(sq.daily_viewer_sketches(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint",
@@ -103,6 +107,7 @@ def stream_approx_daily_viewers(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def dedupe_resent_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream of unique visits: copies of a composite visit id arriving within the horizon are dropped."""
     root = fresh_dir(spark, "unique_visits")
     stream = sq.unique_visits(sq.decoded_visits(_records(spark, tables_dir)))
     sq.run_to_files(stream, f"{root}/visits", f"{root}/_checkpoint", timeout_seconds=STREAM_TIMEOUT_SECONDS)
@@ -110,6 +115,7 @@ def dedupe_resent_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming session windows per user (30-minute gap), reported once the watermark closes them."""
     root = fresh_dir(spark, "sessions")
     stream = sq.session_counts(_records(spark, tables_dir))
     sq.run_to_files(stream, f"{root}/sessions", f"{root}/_checkpoint", timeout_seconds=STREAM_TIMEOUT_SECONDS)
@@ -158,11 +164,13 @@ def _load(spark: SparkSession, df: DataFrame, schema: str, required: list[str],
 
 
 def load_visitor_profiles(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load visitor profiles under the declared schema; rows missing a required value are set aside with its name."""
     required = ["id_user", "username", "email", "birth_date", "gender", "id_country"]
     return _load(spark, table(spark, tables_dir, "visitors"), VISITORS_SCHEMA, required, "visitors", root)
 
 
 def load_video_catalogue(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load the video catalogue under the declared schema; rows missing a value are set aside with its name."""
     required = ["id_video", "id_user", "title", "id_language", "category"]
     return _load(spark, table(spark, tables_dir, "video"), VIDEO_SCHEMA, required, "video", root)
 

@@ -43,6 +43,7 @@ SCHEMAS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a table's Parquet dataset in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
