@@ -5,7 +5,9 @@ is the video's canonical category. Features describe only the visitor and the
 visit: age band and gender, home country, device type, and the hour band and
 weekday of the visit. A multinomial logistic regression (Spark ML, trained on
 the executors) predicts a category for every visitor from their profile, their
-most used device type and their usual hour band and weekday.
+most used device type and their usual hour band and weekday. Training runs on
+examples folded into weighted (features, label) counts, so its iterations
+pass over a small table instead of over every visit.
 
 Users whose id is a multiple of ``holdout_modulus`` never reach the training
 set; their visits measure the model against the simplest rival, always
@@ -84,10 +86,20 @@ def _pipeline() -> Pipeline:
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in FEATURES], outputCols=[f"{c}_vec" for c in FEATURES])
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in FEATURES], outputCol="features")
     label = StringIndexer(inputCol="label", outputCol="label_ix")
-    lr = LogisticRegression(featuresCol="features", labelCol="label_ix", family="multinomial", maxIter=50, regParam=0.01)
+    lr = LogisticRegression(
+        featuresCol="features", labelCol="label_ix", weightCol="weight", family="multinomial", maxIter=50, regParam=0.01
+    )
     return Pipeline(stages=[*indexers, encoder, assembler, label, lr])
 
 
+def weighted_examples(examples: DataFrame) -> DataFrame:
+    """Examples folded into one row per (features, label) with its count as
+    the weight. Every feature is a small categorical, so this table is bounded
+    by the number of feature combinations however many visits there are, and
+    the weighted training objective equals the per-visit one."""
+    return examples.groupBy(*FEATURES, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
 def _labels(model: PipelineModel) -> list[str]:
     return list(model.stages[-2].labels)
 
@@ -124,13 +136,15 @@ def train(
     training = examples.where(F.pmod(F.col("id_user"), F.lit(holdout_modulus)) != 0)
     majority = _mode(training.withColumn("_all", F.lit(1)), "_all", "label").first()["label"]
     is_validation = F.pmod(F.xxhash64("id_user"), F.lit(validation_modulus)) == 0
-    trial = PreferenceModel(_pipeline().fit(training.where(~is_validation)), majority, True, 0.0, 0.0)
+    trial = PreferenceModel(
+        _pipeline().fit(weighted_examples(training.where(~is_validation))), majority, True, 0.0, 0.0
+    )
     validation = training.where(is_validation).select("id_user", "label")
     val_users = user_features.join(validation.select("id_user").distinct(), "id_user", "left_semi")
     acc = _accuracy(validation.join(trial.predict(val_users), "id_user"))
     base = _accuracy(validation.withColumn("predicted_category", F.lit(majority)))
     if acc >= base:
-        return PreferenceModel(_pipeline().fit(training), majority, True, acc, base)
+        return PreferenceModel(_pipeline().fit(weighted_examples(training)), majority, True, acc, base)
     return PreferenceModel(None, majority, False, acc, base)
 
 
