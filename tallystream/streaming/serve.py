@@ -9,11 +9,17 @@ files arrive in). For each micro-batch it drops NULL and unknown video ids,
 adds the title from a cached copy of the catalogue, and replaces those keys'
 rows in the serving table.
 
-The serving table is a :class:`~tallystream.sources.storage.SnapshotTable`:
-each batch writes one complete snapshot, numbered by the batch id, so readers
-never see a key missing or doubled and a replayed batch is skipped. With a
-JDBC serving table, :meth:`tallystream.sources.sqlstore.JdbcStore.replace_by_key`
-does the same in one database transaction.
+Two kinds of serving table:
+
+* a SQL table (``jdbc=JdbcStore(...)``): each batch stages its rows and
+  deletes and inserts the incoming keys in one transaction
+  (:meth:`tallystream.sources.sqlstore.JdbcStore.replace_by_key`). The work
+  per batch is proportional to the keys it touched; a replayed batch writes
+  the same rows again, which changes nothing. This is the production setup.
+* a :class:`~tallystream.sources.storage.SnapshotTable` folder: each batch
+  writes one complete snapshot numbered by the batch id, so readers never see
+  a key missing or doubled and a replayed batch is skipped. Every batch
+  rewrites the whole table, which suits backfills, tests and small tables.
 """
 
 from __future__ import annotations
@@ -23,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ..operators.enrich import CachedLookup
 from ..operators.maintain import reject_null_keys, replace_by_key
+from ..sources.sqlstore import JdbcStore
 from ..sources.storage import SnapshotTable
 from ..sources.tables import COUNTER_CHANGES_SCHEMA
 from .runner import AVAILABLE_NOW, EVERY_30_SECONDS, run_until_done, start
@@ -44,9 +51,22 @@ def read_change_feed(
 class ServingRefresh:
     """The serving job: change feed in, keyed replacement of serving rows out."""
 
-    def __init__(self, spark: SparkSession, serving_path: str, checkpoint: str, titles: CachedLookup, refresh_every: int = 0):
+    def __init__(
+        self,
+        spark: SparkSession,
+        serving_path: str | None,
+        checkpoint: str,
+        titles: CachedLookup,
+        refresh_every: int = 0,
+        jdbc: JdbcStore | None = None,
+        jdbc_table: str = "video_views",
+    ):
+        if (serving_path is None) == (jdbc is None):
+            raise ValueError("give either serving_path or jdbc")
         self.spark = spark
-        self.serving = SnapshotTable(spark, serving_path)
+        self.serving = SnapshotTable(spark, serving_path) if serving_path else None
+        self.jdbc = jdbc
+        self.jdbc_table = jdbc_table
         self.checkpoint = checkpoint
         self.titles = titles
         self.refresh_every = refresh_every
@@ -58,14 +78,17 @@ class ServingRefresh:
     def process_batch(self, totals: DataFrame, batch_id: int) -> None:
         if self.refresh_every and batch_id % self.refresh_every == 0:
             self.titles.refresh()
-        version = batch_id + 2  # snapshot 1 is the table as it stood before the job
-        if self.serving.has_version(version):
-            return
         incoming = (
             totals.where(F.col("id_video").isNotNull())
             .join(self.titles.get(), "id_video")
             .select("id_video", F.col("title").alias("video"), "count")
         )
+        if self.jdbc is not None:
+            self.jdbc.replace_by_key(incoming, self.jdbc_table, "id_video")
+            return
+        version = batch_id + 2  # snapshot 1 is the table as it stood before the job
+        if self.serving.has_version(version):
+            return
         reject_null_keys(incoming, "id_video")
         base = self.serving.latest_before(version)
         target = self.serving.read(base) if base is not None else self.spark.createDataFrame([], incoming.schema)
@@ -79,4 +102,6 @@ class ServingRefresh:
         run_until_done(self.start(changes, AVAILABLE_NOW), timeout_seconds)
 
     def table(self) -> DataFrame:
+        if self.jdbc is not None:
+            return self.jdbc.read(self.jdbc_table)
         return self.serving.read()

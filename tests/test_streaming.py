@@ -71,10 +71,10 @@ def test_ingest_in_many_batches_equals_batch(spark, topic_dir, expected, tmp_pat
     newest = job.counter_change_feed().groupBy("id_video").agg(F.max("count").alias("count"))
     assert rows(newest) == expected["counts"]
     assert rows(job.quarantine_table()) == rows(quarantine(spark.read.parquet(str(topic_dir))))
-    versions = job.counters.current_version()
+    batches = job.changes.committed_batches()
     rebuilt = rebuild_counters(spark, job.visit_log(), str(tmp_path / "rebuilt"))
     assert rows(rebuilt) == expected["counts"]
-    assert job.counters.current_version() == versions
+    assert job.changes.committed_batches() == batches
 
 
 def test_ingest_restart_resumes_without_double_counting(spark, topic_dir, expected, tmp_path):
@@ -99,15 +99,18 @@ def test_replayed_batch_changes_nothing(spark, sf001, tmp_path):
     job = VisitIngest(spark, str(tmp_path / "ingest"))
     records = spark.read.parquet(f"{sf001}/visit_messages.parquet").dropDuplicates(["topic_partition", "topic_offset"])
     batch = visits(records)
-    # a crash after the log write: the log holds batch 0, the counters do not
+    # a crash after the log write: the log holds batch 0, the quarantine does not
     job.append_log(with_visit_id(batch).select(*LOG_COLUMNS), 0)
-    job.process_batch(records, 0)
-    job.process_batch(records, 0)
-    job.process_batch(records, 1)
+    job.write_log_batch(records, 0)
+    job.write_log_batch(records, 0)
+    job.write_log_batch(records, 1)
     assert job.log.committed_batches() == [0, 1]
-    twice = count_by_key(batch.unionByName(batch), "id_video")
-    assert rows(job.counter_table()) == rows(twice)
     assert rows(job.quarantine_table()) == rows(quarantine(records).unionByName(quarantine(records)))
+    totals = count_by_key(batch, "id_video")
+    job.write_counts_batch(totals, 0)
+    job.write_counts_batch(totals, 0)
+    assert job.changes.committed_batches() == [0]
+    assert rows(job.counter_table()) == rows(totals)
 
 
 def test_running_and_hourly_counts_equal_batch(spark, topic_dir, expected, tmp_path):
