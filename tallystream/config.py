@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +65,22 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under :func:`shared_root` for one run of a job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Run a block with ``spark.sql.shuffle.partitions`` set for a new
+    streaming query, then restore the session's value.
+
+    A stateful streaming query fixes its number of state partitions when its
+    checkpoint is created. For one-off available-now runs the jobs size it to
+    the cluster (twice its default parallelism) rather than to whatever the
+    session's batch setting is.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or max(2 * spark.sparkContext.defaultParallelism, 1)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

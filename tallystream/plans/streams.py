@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..config import fresh_dir, use_utc
+from ..config import fresh_dir, state_partitions, use_utc
 from ..operators.catalogue import split_required
 from ..operators.enrich import CachedLookup
 from ..operators.visits import complete_visits, with_visit_id
@@ -44,7 +44,8 @@ def ingest_visit_events(spark: SparkSession, tables_dir: str, root: str | None =
     """Job 1 over every record: returns the visit fact log."""
     use_utc(spark)
     job = VisitIngest(spark, root or fresh_dir(spark, "ingest"))
-    job.run_available(visit_topic(tables_dir), STREAM_TIMEOUT_SECONDS)
+    with state_partitions(spark):
+        job.run_available(visit_topic(tables_dir), STREAM_TIMEOUT_SECONDS)
     return job.visit_log()
 
 
@@ -55,7 +56,8 @@ def stream_trigger_backfill(
     counter table it leaves."""
     use_utc(spark)
     job = VisitIngest(spark, root or fresh_dir(spark, "backfill"))
-    job.run_available(visit_topic(tables_dir, max_files_per_trigger), STREAM_TIMEOUT_SECONDS)
+    with state_partitions(spark):
+        job.run_available(visit_topic(tables_dir, max_files_per_trigger), STREAM_TIMEOUT_SECONDS)
     return job.counter_table()
 
 
@@ -70,7 +72,8 @@ def serve_video_views(spark: SparkSession, tables_dir: str, root: str | None = N
         job.serving.write(table(spark, tables_dir, "video_views"), 1)
     changes = read_change_feed(spark, tables_dir, "video_count_changes.parquet")
     try:
-        job.run_available(changes, STREAM_TIMEOUT_SECONDS)
+        with state_partitions(spark):
+            job.run_available(changes, STREAM_TIMEOUT_SECONDS)
     finally:
         titles.release()
     return job.table()
@@ -83,8 +86,9 @@ def stream_running_video_counts(spark: SparkSession, tables_dir: str) -> DataFra
     """All-time visits per video kept by a streaming aggregate; every batch's new totals go to a changelog."""
     root = fresh_dir(spark, "running_counts")
     log = sq.Changelog(spark, f"{root}/changes")
-    log.run(sq.running_counts(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint",
-            timeout_seconds=STREAM_TIMEOUT_SECONDS)
+    with state_partitions(spark):
+        log.run(sq.running_counts(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint",
+                timeout_seconds=STREAM_TIMEOUT_SECONDS)
     return log.largest(["id_video"], "count")
 
 
@@ -92,8 +96,9 @@ def stream_hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming visits per video and hour of visit time; late visits still count in their own hour."""
     root = fresh_dir(spark, "hourly_views")
     log = sq.Changelog(spark, f"{root}/changes")
-    log.run(sq.hourly_counts(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint",
-            timeout_seconds=STREAM_TIMEOUT_SECONDS)
+    with state_partitions(spark):
+        log.run(sq.hourly_counts(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint",
+                timeout_seconds=STREAM_TIMEOUT_SECONDS)
     return log.largest(["id_video", "hour"], "views")
 
 
@@ -101,8 +106,9 @@ def stream_approx_daily_viewers(spark: SparkSession, tables_dir: str) -> DataFra
     """Streaming estimate of distinct users per UTC day, kept as sketches in the stream state."""
     root = fresh_dir(spark, "daily_viewers")
     log = sq.Changelog(spark, f"{root}/changes")
-    log.run(sq.daily_viewer_sketches(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint",
-            timeout_seconds=STREAM_TIMEOUT_SECONDS)
+    with state_partitions(spark):
+        log.run(sq.daily_viewer_sketches(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint",
+                timeout_seconds=STREAM_TIMEOUT_SECONDS)
     return log.latest(["day"], "users_est")
 
 
@@ -110,7 +116,8 @@ def dedupe_resent_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream of unique visits: copies of a composite visit id arriving within the horizon are dropped."""
     root = fresh_dir(spark, "unique_visits")
     stream = sq.unique_visits(sq.decoded_visits(_records(spark, tables_dir)))
-    sq.run_to_files(stream, f"{root}/visits", f"{root}/_checkpoint", timeout_seconds=STREAM_TIMEOUT_SECONDS)
+    with state_partitions(spark):
+        sq.run_to_files(stream, f"{root}/visits", f"{root}/_checkpoint", timeout_seconds=STREAM_TIMEOUT_SECONDS)
     return spark.read.parquet(f"{root}/visits")
 
 
@@ -118,7 +125,8 @@ def stream_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming session windows per user (30-minute gap), reported once the watermark closes them."""
     root = fresh_dir(spark, "sessions")
     stream = sq.session_counts(_records(spark, tables_dir))
-    sq.run_to_files(stream, f"{root}/sessions", f"{root}/_checkpoint", timeout_seconds=STREAM_TIMEOUT_SECONDS)
+    with state_partitions(spark):
+        sq.run_to_files(stream, f"{root}/sessions", f"{root}/_checkpoint", timeout_seconds=STREAM_TIMEOUT_SECONDS)
     return spark.read.parquet(f"{root}/sessions")
 
 
