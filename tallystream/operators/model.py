@@ -11,8 +11,9 @@ pass over a small table instead of over every visit.
 
 Users whose id is a multiple of ``holdout_modulus`` never reach the training
 set; their visits measure the model against the simplest rival, always
-predicting the most frequent training category. If the model does not beat
-that rival on a validation share of the training users, the rival is used.
+predicting the most frequent training category. If the model does not do at
+least as well as that rival on a validation share of the training users, the
+rival is used.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from ..functions.text import trimmed
 from .engagement import age_band, completed_years
 
 FEATURES = ("age_band", "gender", "country", "device_type", "hour_band", "weekday")
+TRAINING_PARTITIONS = 8
 
 
 def hour_band(ts):
@@ -97,7 +99,10 @@ def weighted_examples(examples: DataFrame) -> DataFrame:
     the weight. Every feature is a small categorical, so this table is bounded
     by the number of feature combinations however many visits there are, and
     the weighted training objective equals the per-visit one."""
-    return examples.groupBy(*FEATURES, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    folded = examples.groupBy(*FEATURES, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    # At most a few hundred thousand rows whatever the input size: a few
+    # partitions keep each training iteration to a few small tasks.
+    return folded.coalesce(TRAINING_PARTITIONS)
 
 
 def _labels(model: PipelineModel) -> list[str]:
@@ -129,22 +134,20 @@ class PreferenceModel:
 def train(
     examples: DataFrame, user_features: DataFrame, holdout_modulus: int = 5, validation_modulus: int = 7
 ) -> PreferenceModel:
-    """Fit on users outside the hold-out; choose between the model and the
-    majority category on a validation share of the training users (scored
-    the way predictions are made: one feature row per visitor), then refit
-    the chosen model on all training users."""
+    """Fit on users outside the hold-out and outside a validation share; keep
+    the model only if, on the validation users (scored the way predictions
+    are made: one feature row per visitor), it does at least as well as the
+    majority category."""
     training = examples.where(F.pmod(F.col("id_user"), F.lit(holdout_modulus)) != 0)
     majority = _mode(training.withColumn("_all", F.lit(1)), "_all", "label").first()["label"]
     is_validation = F.pmod(F.xxhash64("id_user"), F.lit(validation_modulus)) == 0
-    trial = PreferenceModel(
-        _pipeline().fit(weighted_examples(training.where(~is_validation))), majority, True, 0.0, 0.0
-    )
+    fitted = PreferenceModel(_pipeline().fit(weighted_examples(training.where(~is_validation))), majority, True, 0.0, 0.0)
     validation = training.where(is_validation).select("id_user", "label")
     val_users = user_features.join(validation.select("id_user").distinct(), "id_user", "left_semi")
-    acc = _accuracy(validation.join(trial.predict(val_users), "id_user"))
+    acc = _accuracy(validation.join(fitted.predict(val_users), "id_user"))
     base = _accuracy(validation.withColumn("predicted_category", F.lit(majority)))
     if acc >= base:
-        return PreferenceModel(_pipeline().fit(weighted_examples(training)), majority, True, acc, base)
+        return PreferenceModel(fitted.model, majority, True, acc, base)
     return PreferenceModel(None, majority, False, acc, base)
 
 
