@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-import payload_reference as ref
+import python_decoder as ref
 from tallystream.operators import coview, forecast, ranking, sampling
 from tallystream.plans import analytics
 from tallystream.sources.storage import SnapshotTable

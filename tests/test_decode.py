@@ -8,7 +8,7 @@ import duckdb
 from pyspark.sql import functions as F
 import pytest
 
-import payload_reference as ref
+import python_decoder as ref
 from tallystream.operators.visits import decode_messages, visits, with_visit_id
 
 # Made-up payloads for the test, covering each rule of the wire format.
@@ -43,7 +43,7 @@ def messages(spark):
     return spark.createDataFrame(rows, "topic_partition int, topic_offset bigint, broker_time timestamp, payload binary")
 
 
-def test_rules_match_reference(messages):
+def test_rules_match_python_decoder(messages):
     got = {(r.topic_partition, r.topic_offset): tuple(r)[3:] for r in decode_messages(messages).collect()}
     for i, p in enumerate(PAYLOADS):
         assert got[(i % 3, 100 + i)] == ref.decode(p), p
@@ -63,7 +63,7 @@ def test_visit_id_text(messages):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_whole_table_matches_reference(spark, data_dir, folder):
+def test_whole_table_matches_python_decoder(spark, data_dir, folder):
     path = data_dir / folder / "visit_messages.parquet"
     df = spark.read.parquet(str(path))
     got = {(r.topic_partition, r.topic_offset): tuple(r)[3:] for r in visits(df).collect()}
