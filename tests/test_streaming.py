@@ -93,6 +93,11 @@ def test_ingest_restart_resumes_without_double_counting(spark, topic_dir, expect
     assert len(again.log.committed_batches()) > first
     assert rows(again.visit_log()) == expected["log"]
     assert rows(again.counter_table()) == expected["counts"]
+    # a further run with no new records changes nothing
+    done = (again.log.committed_batches(), again.changes.committed_batches())
+    VisitIngest(spark, str(tmp_path / "ingest")).run_available(Topic(folder=str(partial), max_per_trigger=1), 600)
+    assert (again.log.committed_batches(), again.changes.committed_batches()) == done
+    assert rows(again.counter_table()) == expected["counts"]
 
 
 def test_replayed_batch_changes_nothing(spark, sf001, tmp_path):
