@@ -89,3 +89,26 @@ def test_published_messages_decode_back_exactly(spark, sf001, tmp_path):
     original = {(r.topic_partition, r.topic_offset): tuple(r)[3:] for r in source.collect()}
     assert decoded == original
     assert any(v[4].microsecond % 1000 for v in original.values())  # sub-millisecond digits were present
+
+
+def test_wire_text_matches_python_json(spark):
+    import datetime as dt
+    import json
+
+    from tallystream.sources.topic import encode_visits
+
+    # made-up visits for the test: one with microseconds, one on a whole second
+    rows = [
+        (0, 1, 7, 42, 2, 13, dt.datetime(2026, 3, 5, 10, 0, 0, 120000)),
+        (0, 2, 8, 43, 0, 14, dt.datetime(2026, 3, 5, 10, 0, 1)),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "topic_partition int, topic_offset bigint, id_user bigint, id_video bigint, id_device bigint, "
+        "id_location bigint, visit_date timestamp",
+    )
+    got = {r.topic_offset: r.value for r in encode_visits(df).collect()}
+    for p, o, u, v, d, loc, t in rows:
+        text = t.strftime("%Y-%m-%d %H:%M:%S") + (f".{t.microsecond:06d}" if t.microsecond else "")
+        want = json.dumps({"id_user": u, "id_video": v, "id_device": d, "id_location": loc, "visit_date": text})
+        assert got[o] == want
