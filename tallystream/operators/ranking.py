@@ -12,49 +12,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.storage import staged
+
 _PID = "_range_id"
 _LOCAL = "_local_pos"
 
 
-def _ordered_ranges(df: DataFrame, order: list[Column], num_ranges: int | None) -> DataFrame:
-    n = num_ranges or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    return df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
+def _stored_ranges(df: DataFrame, order: list[Column]) -> DataFrame:
+    """The rows with the number of their range, written once and read back.
+
+    Range bounds come from a sample of the rows, so two evaluations of the
+    same ranges may disagree. Local numbers and range sizes must come from one
+    stored copy.
+    """
+    return staged(df.repartitionByRange(*order).withColumn(_PID, F.spark_partition_id()), "ordered-ranges")
+
 
+def _add_offsets(local: DataFrame, sizes: DataFrame, name: str) -> DataFrame:
+    """Turn the local numbers into global ones; ``sizes`` has one row per range
+    with what the range adds to all later ones, so it is safe to broadcast."""
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(_PID, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    total = (F.col("_off") + F.col(_LOCAL)).cast("bigint")
+    return local.join(F.broadcast(offsets), _PID).withColumn(name, total).drop(_PID, _LOCAL, "_off")
 
-def global_row_number(df: DataFrame, order: list[Column], name: str, num_ranges: int | None = None) -> DataFrame:
+
+def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Append ``name`` = 1, 2, ... in the given total order.
 
     The order must be total (end with a unique key) for the numbering to be
     repeatable.
     """
-    ranged = _ordered_ranges(df, order, num_ranges)
+    ranged = _stored_ranges(df, order)
     local = ranged.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_PID).orderBy(*order)))
-    sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        _PID, (F.sum("_n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
-    )
-    # ``offsets`` has one row per range partition, so broadcasting it is safe.
-    numbered = local.join(F.broadcast(offsets), _PID)
-    return numbered.withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col(_LOCAL)).cast("bigint")).drop(
-        _PID, _LOCAL, "_off"
-    )
-
-
-def global_running_sum(
-    df: DataFrame, order: list[Column], value: str, name: str, num_ranges: int | None = None
-) -> DataFrame:
+    return _add_offsets(local, ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n")), name)
+
+
+def global_running_sum(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
     """Append ``name`` = running sum of ``value`` up to and including each row."""
-    ranged = _ordered_ranges(df, order, num_ranges)
+    ranged = _stored_ranges(df, order)
     window = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn(_LOCAL, F.sum(value).over(window))
-    sums = ranged.groupBy(_PID).agg(F.sum(value).alias("_s"))
-    offsets = sums.select(
-        _PID, (F.sum("_s").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
-    )
-    summed = local.join(F.broadcast(offsets), _PID)
-    return summed.withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col(_LOCAL)).cast("bigint")).drop(
-        _PID, _LOCAL, "_off"
-    )
+    return _add_offsets(local, ranged.groupBy(_PID).agg(F.sum(value).alias("_n")), name)
 
 
 def position_in_group(df: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:

@@ -163,7 +163,7 @@ def test_coview_related_and_clusters_match_python(spark, data_dir):
 def test_global_numbering_and_running_sum(spark):
     data = [(i % 7, (i * 37) % 101) for i in range(500)]
     df = spark.createDataFrame(data, "g int, v int").repartition(5)
-    numbered = ranking.global_row_number(df, [F.col("v"), F.col("g")], "n", num_ranges=4)
+    numbered = ranking.global_row_number(df, [F.col("v"), F.col("g")], "n")
     got = sorted((r.n, r.v, r.g) for r in numbered.collect())
     assert [n for n, _, _ in got] == list(range(1, 501))
     assert [(v, g) for _, v, g in got] == sorted((v, g) for g, v in data)
