@@ -2,14 +2,16 @@
 
 Suffixes are put in order only as far as a passage is long, by radix passes
 from the most significant digit on; suffixes that are still equal then begin
-with the same passage. Two things keep the passes small:
-
-* The first digit of a suffix is the smallest hash among the short strings in
-  its passage. Neighbouring suffixes mostly share it, so the first pass sorts
-  one row per run of them, which also holds the hash of all bytes they cover.
-  Runs that are equal as a whole are settled by that pass.
-* Only suffixes whose first digit occurs again reach the second pass, which
-  orders them by the rest of the passage.
+with the same passage. The passes stay small, because they sort runs of
+suffixes:
+
+* The digit of a suffix is the smallest hash among the strings of a certain
+  length inside its passage. Equal passages have equal digits, and neighbouring
+  suffixes mostly share theirs, so one row stands for a run of them. It also
+  holds the hash of all bytes that the run covers.
+* Runs equal as a whole are settled. A digit that occurs once, or only in equal
+  runs, is done. The others go on to the next pass, whose strings are longer
+  and whose runs are shorter. The last pass compares single passages.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from ..sources.storage import staged
 from .hashing import RangeHashes, mix, text_blocks
 
 PASSAGE = 100  # bytes
-SHORT = 16  # bytes of the strings that supply the first digit
+STRINGS = (28, 64)  # bytes of the strings that supply the digit of each pass
 _PLACE = np.uint64((1 << 20) - 1)
 
 
@@ -38,14 +40,14 @@ def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :]) if width > span else values
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray, length: int):
-    """Runs of suffixes that share their first digit: the text they are in,
+def _runs(data: np.ndarray, offsets: np.ndarray, length: int, string: int):
+    """Runs of suffixes that share their digit: the text they are in,
     their place in the block, their number, digit, hash of all bytes they
     cover, and whether the digit's string occurs more than once in the run."""
     hashes = RangeHashes(data)
-    short = mix(hashes.of_length(SHORT))
+    short = mix(hashes.of_length(string))
     places = np.arange(len(short), dtype="u8") & _PLACE
-    least = _smallest_ahead((short & ~_PLACE) | places, length - SHORT + 1)
+    least = _smallest_ahead((short & ~_PLACE) | places, length - string + 1)
     digit = least & ~_PLACE
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(digit)]
     inside = np.arange(len(digit)) + length <= offsets[1:][text]
@@ -60,37 +62,49 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int):
     return text[begin], begin, size, digit[begin], hashes.of(begin, end + length - 1), several
 
 
-def _runs_of_texts(length: int):
-    names = ["digit", "rest", "doc_id", "begin", "size", "several"]
+RUN = ["digit", "rest", "doc_id", "begin", "size", "several"]
+RUN_SCHEMA = "digit bigint, rest bigint, doc_id bigint, begin bigint, size bigint, several boolean"
+
+
+def _find_runs(length: int, string: int, part: bool):
+    """Runs of whole texts, or of texts that are parts (``from`` says where
+    they begin); runs of parts keep their bytes for the passes after."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_blocks(batch):
                 if len(data) < length:
                     continue
-                text, begin, size, digit, rest, several = _runs(data, offsets, length)
-                columns = [digit.view("i8"), rest.view("i8"), None, begin - offsets[text], size, several]
-                columns[2] = rows.column("doc_id").take(pa.array(text))
-                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+                text, begin, size, digit, rest, several = _runs(data, offsets, length, string)
+                place = begin - offsets[text]
+                more = []
+                if part:
+                    place = place + rows.column("from").to_numpy()[text]
+                    more = [pa.array([data[a:b].tobytes() for a, b in zip(begin, begin + size + length - 1)], pa.binary())]
+                ids = rows.column("doc_id").take(pa.array(text))
+                columns = [pa.array(digit.view("i8")), pa.array(rest.view("i8")), ids, pa.array(place), pa.array(size), pa.array(several)]
+                yield pa.RecordBatch.from_arrays(columns + more, RUN + ["text"] * part)
 
-    return find, "digit bigint, rest bigint, doc_id bigint, begin bigint, size bigint, several boolean"
+    return find, RUN_SCHEMA + ", text binary" * part
 
 
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of runs in order, keep those that repeat the one before (``settled``)
-    and those whose first digit occurs again. At the ends of a partition the
-    neighbour is not known, so those runs are kept for the second pass."""
+def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of runs in order, keep those that repeat the one before (``several``
+    turns into ``settled``) and those whose digit also begins a run with other
+    bytes. Where a digit goes on in the next batch, its runs are kept."""
 
     def judged(rows: pa.RecordBatch, before: tuple | None, after: int | None) -> pa.RecordBatch:
         digit, rest = (rows.column(c).to_numpy() for c in ("digit", "rest"))
-        last_digit, last_rest = before or (digit[0], ~rest[0])
+        last_digit, last_rest = before or (~digit[0], 0)
         earlier = np.r_[last_digit, digit[:-1]] == digit
-        later = np.r_[digit[1:], digit[-1] if after is None else after] == digit
         settled = earlier & (np.r_[last_rest, rest[:-1]] == rest)
+        ends = np.flatnonzero(np.r_[digit[1:] != digit[:-1], True])
+        end = np.repeat(ends, np.diff(ends, prepend=-1))
+        beyond = (end == len(digit) - 1) & (after == digit[-1])
         several = rows.column("several").to_numpy(zero_copy_only=False)
-        keep = pa.array(earlier | later | several)
-        kept = [rows.column(c) for c in ("doc_id", "begin", "size", "digit")] + [pa.array(settled)]
-        return pa.RecordBatch.from_arrays(kept, ["doc_id", "begin", "size", "digit", "settled"]).filter(keep)
+        names = [n for n in rows.schema.names if n not in ("digit", "rest", "several")]
+        kept = pa.RecordBatch.from_arrays([*(rows.column(n) for n in names), pa.array(settled)], [*names, "settled"])
+        return kept.filter(pa.array(earlier | (rest[end] != rest) | beyond | several))
 
     waiting, before = None, None
     for batch in batches:
@@ -104,25 +118,37 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield judged(waiting, before, None)
 
 
-def _passages(length: int):
-    """The suffixes of runs that are not settled, with their second digit."""
+def _parts(length: int):
+    """The bytes that a text's open runs cover, as texts of their own."""
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_blocks(batch):
                 runs = rows.column("runs")
                 text = np.repeat(np.arange(len(rows)), runs.value_lengths().to_numpy())
-                begin, size, digit = (runs.flatten().field(k).to_numpy() for k in range(3))
-                run = np.repeat(np.arange(len(size)), size)
-                place = begin[run] + np.arange(len(run)) - (np.cumsum(size) - size)[run]
-                at = place + offsets[text[run]]
-                rest = RangeHashes(data).of(at, at + length).view("i8")
-                for k in range(0, len(run), 1 << 16):
-                    part = slice(k, k + (1 << 16))
-                    ids = rows.column("doc_id").take(pa.array(text[run[part]]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(digit[run[part]]), pa.array(rest[part]), ids, pa.array(place[part])], ["digit", "rest", "doc_id", "begin"]
-                    )
+                begin, size = (runs.flatten().field(k).to_numpy() for k in range(2))
+                at = begin + offsets[text]
+                parts = pa.array([data[a:b].tobytes() for a, b in zip(at, at + size + length - 1)], pa.binary())
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(text)), pa.array(begin), parts], ["doc_id", "from", "text"])
+
+    return cut, "doc_id bigint, from bigint, text binary"
+
+
+def _passages(length: int):
+    """Every passage of the open runs, as two independent hashes."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in text_blocks(batch):
+                count = np.diff(offsets) - length + 1
+                run = np.repeat(np.arange(len(rows)), count)
+                place = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+                at = place + offsets[run]
+                hashes = RangeHashes(data)
+                digit, rest = hashes.of(at, at + length // 2), hashes.of(at + length // 2, at + length)
+                ids = rows.column("doc_id").take(pa.array(run))
+                begin = pa.array(place + rows.column("begin").to_numpy()[run])
+                yield pa.RecordBatch.from_arrays([pa.array(digit.view("i8")), pa.array(rest.view("i8")), ids, begin], ["digit", "rest", "doc_id", "begin"])
 
     return spell, "digit bigint, rest bigint, doc_id bigint, begin bigint"
 
@@ -134,30 +160,38 @@ def _repeats_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         if not batch.num_rows:
             continue
         digit, rest = (batch.column(c).to_numpy() for c in ("digit", "rest"))
-        last = before or (digit[0], ~rest[0])
+        last = before or (~digit[0], 0)
         again = (np.r_[last[0], digit[:-1]] == digit) & (np.r_[last[1], rest[:-1]] == rest)
         before = digit[-1], rest[-1]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("begin")], ["doc_id", "begin"]).filter(pa.array(again))
 
 
+def _in_order(rows: DataFrame, *key: str) -> DataFrame:
+    """One radix pass: equal keys meet in a task, which reads them in order.
+    The sort spills, and tasks hold one batch at a time, so a passage that very
+    many documents share costs time but no memory."""
+    return rows.repartition(*key).sortWithinPartitions("digit", "rest", "doc_id", "begin")
+
+
 def find_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
     """``doc_id, begin, size``: starts of passages (``size`` of them, one byte
     apart) that also begin earlier, in a document with a smaller id or at a
     smaller offset. Documents without any have no row."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    runs = staged(texts.mapInArrow(*_runs_of_texts(length)), "suffix-runs")
-    found = runs.orderBy("digit", "rest", "doc_id", "begin").mapInArrow(
-        _compare_neighbours, "doc_id bigint, begin bigint, size bigint, digit bigint, settled boolean"
-    )
-    found = staged(found, "shared-runs")
-    unsettled = found.where("NOT settled").groupBy("doc_id").agg(F.collect_list(F.struct("begin", "size", "digit")).alias("runs"))
-    passages = texts.join(staged(unsettled, "unsettled-runs"), "doc_id").mapInArrow(*_passages(length))
-    again = (
-        passages.repartition("digit", "rest")
-        .sortWithinPartitions("digit", "rest", "doc_id", "begin")
-        .mapInArrow(_repeats_before, "doc_id bigint, begin bigint")
-    )
-    return found.where("settled").select("doc_id", "begin", "size").unionByName(again.withColumn("size", F.lit(1).cast("bigint")))
+    schema = "doc_id bigint, begin bigint, size bigint, settled boolean"
+    first, second = STRINGS
+    runs = texts.mapInArrow(*_find_runs(length, first, part=False))
+    runs = staged(_in_order(runs, "digit").mapInArrow(_compare_runs, schema), "shared-runs")
+
+    unsettled = runs.where("NOT settled").groupBy("doc_id").agg(F.collect_list(F.struct("begin", "size")).alias("runs"))
+    parts = texts.join(unsettled, "doc_id").mapInArrow(*_parts(length))
+    finer = parts.mapInArrow(*_find_runs(length, second, part=True))
+    finer = staged(_in_order(finer, "digit").mapInArrow(_compare_runs, schema.replace("settled", "text binary, settled")), "shared-parts")
+
+    single = finer.where("NOT settled").mapInArrow(*_passages(length))
+    again = _in_order(single, "digit", "rest").mapInArrow(_repeats_before, "doc_id bigint, begin bigint")
+    settled = runs.where("settled").unionByName(finer.where("settled").drop("text")).select("doc_id", "begin", "size")
+    return settled.unionByName(again.withColumn("size", F.lit(1).cast("bigint")))
 
 
 def _cut(length: int):
