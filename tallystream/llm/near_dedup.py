@@ -6,8 +6,9 @@ sets share at least 75% of their union. Equal sets are settled by their digest
 and go on as one. The rest meet in buckets of equal signature bands. First,
 every member of a bucket is checked against its smallest id, which joins large
 groups with few pairs. Then buckets whose members are still in different groups
-are compared completely, by signature inside a task, and what looks alike is
-checked on the full sets. So a pair that shares a bucket is never lost.
+are compared completely, on the full sets and inside the tasks, which give out
+one link for any two groups that they join. So no link of a pair that shares a
+bucket is lost, and no bucket is spelled out in pairs.
 
 With 32 bands of 4 values, a pair at exactly 75% misses every bucket with
 probability (1 - 0.75^4)^32, about 5 in a million, and closer pairs far less.
@@ -30,8 +31,7 @@ from .hashing import RangeHashes, mix, text_blocks
 SHINGLE = 5
 PERCENT = 75
 BANDS, ROWS = 32, 4
-LOOKS_ALIKE = 0.55  # estimated share above which a pair is checked; five deviations below 0.75
-AT_ONCE = 1000  # bucket members compared with as many others in one task
+AT_ONCE = 500  # bucket members compared with as many others in one task
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -91,7 +91,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bands = np.arange(1, BANDS + 1, dtype="u8")
     for batch in batches:
         for rows, data, offsets in text_blocks(batch):
-            sizes, digests, keys, signs = [], [], [], []
+            sizes, digests, keys = [], [], []
             for items in _shingle_sets(data, offsets):
                 sizes.append(len(items))
                 digests.append(hashlib.blake2b(items.tobytes(), digest_size=16).digest())
@@ -100,11 +100,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for column in signature.reshape(BANDS, ROWS).T:
                     key = mix(key * _STEP + column)
                 keys.append(key.view("i8"))
-                signs.append(signature.astype("u1").tobytes())
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32()), pa.array(np.concatenate(keys)))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists, pa.array(signs, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "bands", "signature"],
+                [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists], ["doc_id", "n_shingles", "digest", "bands"]
             )
 
 
@@ -141,23 +139,35 @@ def _groups(links: DataFrame) -> DataFrame:
     return staged(connected_components(forest, "a", "b"), "near-copy-groups").toDF("doc_id", "component")
 
 
-def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of bucket members from different groups with similar signatures.
-    Rows come sorted by bucket and block pair, and one such part at a time is
-    held, at most about two blocks of members."""
-
-    def pairs(part: pa.Table) -> pa.RecordBatch:
-        ids, groups, side = (part.column(c).to_numpy() for c in ("doc_id", "component", "side"))
-        signs = np.frombuffer(b"".join(part.column("signature").to_pylist()), "u1").reshape(len(ids), -1)
-        left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-        a, b = [], []
-        for i in left:
-            others = right[(groups[right] != groups[i]) & ((side[right] > 0) | (right > i))]
-            same = (signs[others] == signs[i]).mean(axis=1)
-            hits = others[(same - 1 / 256) / (255 / 256) >= LOOKS_ALIKE]
-            a.append(np.full(len(hits), ids[i]))
-            b.append(ids[hits])
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([*x, ids[:0]])) for x in (a, b)], ["a", "b"])
+def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between bucket members of different groups, one for any two groups
+    that are joined. Rows come sorted by bucket and block pair, and one such
+    part at a time is held, two blocks of members at most."""
+
+    def links(part: pa.Table) -> pa.RecordBatch:
+        ids, side = (part.column(c).to_numpy() for c in ("doc_id", "side"))
+        sets = part.column("shingles").combine_chunks()
+        sizes = sets.value_lengths().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        values, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        group = np.unique(part.column("component").to_numpy(), return_inverse=True)[1]
+        largest = np.argmax(np.bincount(group))
+        marked, found = np.zeros(len(values), bool), []
+        for i in np.flatnonzero(group != largest):  # members of the largest group are met from the other side
+            others = (group != group[i]) & (side * side[i] <= 0)
+            if not others.any():
+                continue
+            own = codes[starts[i] : starts[i] + sizes[i]]
+            marked[own] = True
+            shared = np.add.reduceat(marked[codes], starts, dtype="i8")
+            marked[own] = False
+            hits = np.flatnonzero(others & (100 * shared >= PERCENT * (sizes + sizes[i] - shared)))
+            for j in hits:
+                if group[j] != group[i]:
+                    found.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
+        a, b = np.array(found, "i8").reshape(-1, 2).T
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
@@ -165,11 +175,11 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = [0, *(np.flatnonzero((parts[:, 1:] != parts[:, :-1]).any(axis=0)) + 1), batch.num_rows]
         for begin, end in zip(cuts[:-1], cuts[1:]):
             if waiting and any(waiting[-1].column(c)[-1].as_py() != v for c, v in zip(("key", "one", "other"), parts[:, begin])):
-                yield pairs(pa.Table.from_batches(waiting))
+                yield links(pa.Table.from_batches(waiting))
                 waiting = []
             waiting.append(batch.slice(begin, end - begin))
     if waiting:
-        yield pairs(pa.Table.from_batches(waiting))
+        yield links(pa.Table.from_batches(waiting))
 
 
 def _split_buckets(members: DataFrame) -> DataFrame:
@@ -181,7 +191,7 @@ def _split_buckets(members: DataFrame) -> DataFrame:
     pair = lambda k: F.struct(F.least(k, F.col("own")).alias("one"), F.greatest(k, F.col("own")).alias("other"))
     dealt = members.withColumn("own", own).withColumn("pair", F.explode(F.transform(F.sequence(F.lit(0), blocks - 1), pair)))
     side = F.when(F.col("pair.one") == F.col("pair.other"), 0).when(F.col("pair.one") == F.col("own"), -1).otherwise(1)
-    return dealt.select("key", "pair.one", "pair.other", side.alias("side"), "doc_id", "component", "signature")
+    return dealt.select("key", "pair.one", "pair.other", side.alias("side"), "doc_id", "component", "shingles")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -203,7 +213,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     processed whole, whatever their length. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    schema = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, signature binary"
+    schema = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"
     signed = staged(texts.mapInArrow(_sign, schema), "document-signatures")
 
     filled = signed.where("n_shingles > 0")
@@ -224,10 +234,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     placed = members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = placed.join(staged(mixed.select("key"), "open-buckets"), "key").join(signed.select("doc_id", "signature"), "doc_id")
+    open_members = placed.join(staged(mixed.select("key"), "open-buckets"), "key").join(sets, "doc_id")
     parts = _split_buckets(open_members).repartition("key", "one", "other").sortWithinPartitions("key", "one", "other")
-    alike = parts.mapInArrow(_alike, "a bigint, b bigint").distinct()
-    more = staged(_confirmed(alike, sets), "more-near-copy-links")
+    more = staged(parts.mapInArrow(_joining_links, "a bigint, b bigint").distinct(), "more-near-copy-links")
     if not more.isEmpty():
         groups = _groups(links.unionByName(more))
 
