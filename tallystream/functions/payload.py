@@ -31,12 +31,10 @@ ID_FIELDS = ("id_user", "id_video", "id_device", "id_location")
 TIME_FIELD = "visit_date"
 PAYLOAD_FIELDS = ID_FIELDS + (TIME_FIELD,)
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = ", ".join(f"{f} VARIANT" for f in PAYLOAD_FIELDS) + f", {_CORRUPT} STRING"
+_PARSE_SCHEMA = "ARRAY<STRUCT<" + ", ".join(f"{f}: VARIANT" for f in PAYLOAD_FIELDS) + ">>"
 # Strict JSON: no single quotes and no NaN or Infinity, which Spark allows by default.
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
@@ -44,7 +42,7 @@ _PARSE_OPTIONS = {
 # Accepted visit-time text: date, space or T, time, 1-6 fraction digits, offset.
 TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
 _OFFSET_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
-# JSON white space, which may follow the closing brace of an object.
+# JSON white space, which may stand around an object.
 _JSON_SPACE = " \t\n\r"
 # Epoch seconds are accepted below the year 10000.
 _MAX_EPOCH_SECONDS = 253402300800
@@ -64,15 +62,17 @@ def parse_payload(payload: Column) -> Column:
     """Struct of the five fields as VARIANT values, or NULL if the payload is
     not exactly one JSON object in valid UTF-8."""
     text = payload_text(payload)
-    parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    # As the only element of an array: the parser reads an array to its end,
+    # but would ignore what follows a single object.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _PARSE_SCHEMA, _PARSE_OPTIONS)
     whole_object = (
         (F.length(payload) > 0)
         & F.is_valid_utf8(text)
+        & F.startswith(F.ltrim(text, F.lit(_JSON_SPACE)), F.lit("{"))
         & F.endswith(F.rtrim(text, F.lit(_JSON_SPACE)), F.lit("}"))
-        & parsed.isNotNull()
-        & parsed.getField(_CORRUPT).isNull()
+        & (F.size(parsed) == 1)
     )
-    return F.when(whole_object, parsed)
+    return F.when(whole_object, F.get(parsed, 0))
 
 
 def with_parsed_payload(df: DataFrame, payload: str = "payload", name: str = "_p") -> DataFrame:

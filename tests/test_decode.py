@@ -24,6 +24,10 @@ PAYLOADS = [
     b'{"id_user": 1, "visit_date": 1772898789.25, "extra": "\xc3\xa9t\xc3\xa9"}',
     b'{"id_user": 1, "id_video": 2',
     b'{"id_user": 1} trailing',
+    b'{"id_user": 1}{"id_user": 2}',
+    b'{"id_user": 1}, {"id_user": 2}',
+    b'{"id_user": 1} x}',
+    b'{"id_user": 1}}',
     b'[{"id_user": 1}, {"id_user": 2}]',
     b"{'id_user': 1}",
     b'{"id_user": NaN}',
