@@ -3,7 +3,7 @@ clusters of strongly co-viewed videos."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import shared_root
@@ -23,9 +23,10 @@ def baskets(visits: DataFrame, max_videos: int = 100) -> DataFrame:
         .select("id_user", F.to_date("visit_date").alias("day"), "id_video")
         .distinct()
     )
-    sized = items.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("id_user", "day")))
+    basket = ["id_user", "day"]
+    oversized = items.groupBy(*basket).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > max_videos)
     return (
-        sized.where(F.col("_size") <= max_videos)
+        items.join(oversized, basket, "left_anti")
         .groupBy("id_user", "day")
         .agg(F.sort_array(F.collect_list("id_video")).alias("videos"))
     )

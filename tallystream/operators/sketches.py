@@ -1,7 +1,7 @@
 """Approximate answers with stated error for large-scale dashboards.
 
-* Distinct viewers use HyperLogLog++ (``approx_count_distinct``): fixed-size
-  registers per group, merged across partitions.
+* Distinct viewers use HyperLogLog sketches (``hll_sketch_agg``), which stay
+  small for videos with few viewers and are merged across partitions.
 * Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``),
   which return values of the data with a bounded rank error.
 * Heavy hitters come from a map-side combined count; the per-key state is
@@ -18,20 +18,20 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import in_sample
 
-# Relative standard deviation of the HyperLogLog++ estimates (1%).
-VIEWER_RSD = 0.01
+# Log2 of the most registers a viewer sketch takes; 2^14 give an error of 0.8%.
+VIEWER_REGISTERS = 14
 # Rank accuracy of percentile summaries: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_unique_viewers(visits: DataFrame, rsd: float = VIEWER_RSD) -> DataFrame:
+def approx_unique_viewers(visits: DataFrame, registers: int = VIEWER_REGISTERS) -> DataFrame:
     """Per non-NULL video: exact visits and estimated distinct viewers."""
     return (
         visits.where(F.col("id_video").isNotNull())
         .groupBy("id_video")
         .agg(
             F.count(F.lit(1)).alias("views"),
-            F.approx_count_distinct("id_user", rsd).cast("double").alias("viewers_est"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("id_user", registers)), F.lit(0)).cast("double").alias("viewers_est"),
         )
     )
 

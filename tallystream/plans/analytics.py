@@ -94,7 +94,8 @@ def daily_views_per_video(spark: SparkSession, tables_dir: str, output_path: str
     """Visits per video and UTC day, written partitioned by day and read back."""
     daily = activity.daily_views(visit_rows(spark, tables_dir))
     path = output_path or fresh_dir(spark, "daily_views_per_video")
-    daily.write.mode("errorifexists").partitionBy("day").parquet(path)
+    # Few files per day, whatever the number of tasks; a large day is split.
+    daily.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(path)
     return spark.read.parquet(path).select("id_video", "day", "views")
 
 
