@@ -10,6 +10,7 @@ checkpoint folder, so a rerun never sees an earlier run's state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import fresh_dir, state_partitions, use_utc
 from ..operators.catalogue import split_required
@@ -24,12 +25,16 @@ from ..streaming.runner import AVAILABLE_NOW
 from ..streaming.serve import ServingRefresh, read_change_feed
 from .inputs import table, visit_rows
 
-STREAM_TIMEOUT_SECONDS = 3600
+
+def _stream_path(tables_dir: str, name: str) -> str:
+    """A table's path for a stream. A table may be one file or a folder of
+    files, and a stream takes either only from a pattern."""
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
 def visit_topic(tables_dir: str, max_files_per_trigger: int | None = None) -> Topic:
     """The stored visit records of a tables folder as a folder topic."""
-    return Topic(folder=tables_dir, file_pattern="visit_messages.parquet", max_per_trigger=max_files_per_trigger)
+    return Topic(folder=_stream_path(tables_dir, "visit_messages"), max_per_trigger=max_files_per_trigger)
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +50,7 @@ def ingest_visit_events(spark: SparkSession, tables_dir: str, root: str | None =
     use_utc(spark)
     job = VisitIngest(spark, root or fresh_dir(spark, "ingest"))
     with state_partitions(spark):
-        job.run_available(visit_topic(tables_dir), STREAM_TIMEOUT_SECONDS)
+        job.run_available(visit_topic(tables_dir))
     return job.visit_log()
 
 
@@ -57,7 +62,7 @@ def stream_trigger_backfill(
     use_utc(spark)
     job = VisitIngest(spark, root or fresh_dir(spark, "backfill"))
     with state_partitions(spark):
-        job.run_available(visit_topic(tables_dir, max_files_per_trigger), STREAM_TIMEOUT_SECONDS)
+        job.run_available(visit_topic(tables_dir, max_files_per_trigger))
     return job.counter_table()
 
 
@@ -70,10 +75,10 @@ def serve_video_views(spark: SparkSession, tables_dir: str, root: str | None = N
     job = ServingRefresh(spark, f"{root}/video_views", f"{root}/_checkpoint", titles)
     if not job.serving.exists():
         job.serving.write(table(spark, tables_dir, "video_views"), 1)
-    changes = read_change_feed(spark, tables_dir, "video_count_changes.parquet")
+    changes = read_change_feed(spark, _stream_path(tables_dir, "video_count_changes"))
     try:
         with state_partitions(spark):
-            job.run_available(changes, STREAM_TIMEOUT_SECONDS)
+            job.run_available(changes)
     finally:
         titles.release()
     return job.table()
@@ -87,8 +92,7 @@ def stream_running_video_counts(spark: SparkSession, tables_dir: str) -> DataFra
     root = fresh_dir(spark, "running_counts")
     log = sq.Changelog(spark, f"{root}/changes")
     with state_partitions(spark):
-        log.run(sq.running_counts(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint",
-                timeout_seconds=STREAM_TIMEOUT_SECONDS)
+        log.run(sq.running_counts(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint")
     return log.largest(["id_video"], "count")
 
 
@@ -97,8 +101,7 @@ def stream_hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "hourly_views")
     log = sq.Changelog(spark, f"{root}/changes")
     with state_partitions(spark):
-        log.run(sq.hourly_counts(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint",
-                timeout_seconds=STREAM_TIMEOUT_SECONDS)
+        log.run(sq.hourly_counts(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint")
     return log.largest(["id_video", "hour"], "views")
 
 
@@ -107,17 +110,16 @@ def stream_approx_daily_viewers(spark: SparkSession, tables_dir: str) -> DataFra
     root = fresh_dir(spark, "daily_viewers")
     log = sq.Changelog(spark, f"{root}/changes")
     with state_partitions(spark):
-        log.run(sq.daily_viewer_sketches(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint",
-                timeout_seconds=STREAM_TIMEOUT_SECONDS)
+        log.run(sq.daily_viewer_sketches(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint")
     return log.latest(["day"], "users_est")
 
 
 def dedupe_resent_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream of unique visits: copies of a composite visit id arriving within the horizon are dropped."""
+    """Stream of unique visits: later copies of a composite visit id are dropped."""
     root = fresh_dir(spark, "unique_visits")
     stream = sq.unique_visits(sq.decoded_visits(_records(spark, tables_dir)))
     with state_partitions(spark):
-        sq.run_to_files(stream, f"{root}/visits", f"{root}/_checkpoint", timeout_seconds=STREAM_TIMEOUT_SECONDS)
+        sq.run_to_files(stream, f"{root}/visits", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/visits")
 
 
@@ -126,7 +128,7 @@ def stream_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "sessions")
     stream = sq.session_counts(_records(spark, tables_dir))
     with state_partitions(spark):
-        sq.run_to_files(stream, f"{root}/sessions", f"{root}/_checkpoint", timeout_seconds=STREAM_TIMEOUT_SECONDS)
+        sq.run_to_files(stream, f"{root}/sessions", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/sessions")
 
 
@@ -135,8 +137,8 @@ def counter_change_stream(spark: SparkSession, tables_dir: str, max_files_per_tr
     trigger into an exactly-once file sink, and read back."""
     use_utc(spark)
     root = fresh_dir(spark, "counter_changes")
-    changes = read_change_feed(spark, tables_dir, "video_count_changes.parquet", max_files_per_trigger)
-    sq.run_to_files(changes, f"{root}/rows", f"{root}/_checkpoint", AVAILABLE_NOW, STREAM_TIMEOUT_SECONDS)
+    changes = read_change_feed(spark, _stream_path(tables_dir, "video_count_changes"), max_files_per_trigger=max_files_per_trigger)
+    sq.run_to_files(changes, f"{root}/rows", f"{root}/_checkpoint", AVAILABLE_NOW)
     return spark.read.parquet(f"{root}/rows").select("id_video", "count", "commit_version", "commit_time")
 
 
@@ -165,9 +167,13 @@ def append_visit_log(spark: SparkSession, tables_dir: str, root: str | None = No
 def _load(spark: SparkSession, df: DataFrame, schema: str, required: list[str], name: str, root: str | None) -> DataFrame:
     root = root or fresh_dir(spark, name)
     good, bad = split_required(df, schema, required)
-    BatchLog(spark, f"{root}/rejected").append(bad, 0)
+    # A load is known by its rows: repeating it adds nothing, another one does.
+    row = F.xxhash64(*df.columns)
+    rows, mixed, total = df.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(row.cast("decimal(38,0)"))).first()
+    load = f"{rows:x}-{(mixed or 0) % 2**64:x}-{int(total or 0) % 2**64:x}"
+    BatchLog(spark, f"{root}/rejected").append(bad, 0, load)
     loaded = BatchLog(spark, f"{root}/{name}")
-    loaded.append(good, 0)
+    loaded.append(good, 0, load)
     return loaded.read(schema)
 
 

@@ -14,10 +14,9 @@ and an attempt counts only once Spark's job commit has written its
     written again, which makes replays harmless.
 
 ``BatchLog``
-    An append-only table with one folder per micro-batch,
-    ``batch_id=<n>/attempt=<attempt>/``. A batch with a complete attempt is
-    skipped, so replaying a batch after a restart appends nothing; readers
-    read one complete attempt per batch.
+    An append-only table with one folder per micro-batch and the query that
+    wrote it, ``batch_id=<n>-<query>/attempt=<attempt>/``. Replaying a batch
+    after a restart adds nothing; readers read one complete attempt per batch.
 """
 
 from __future__ import annotations
@@ -31,10 +30,16 @@ from ..config import fresh_dir
 
 _SUCCESS = "_SUCCESS"
 _VERSION_DIR = re.compile(r"^v(\d{6,})-([0-9a-f]+)$")
-_BATCH_DIR = re.compile(r"^batch_id=(\d+)$")
+_BATCH_DIR = re.compile(r"^batch_id=(\d+)(-[0-9a-f-]+)?$")
 _ATTEMPT_DIR = re.compile(r"^attempt=([0-9a-f]+)$")
 
 
+def query_id(spark: SparkSession) -> str:
+    """Id of the streaming query whose micro-batch is being processed, which
+    its checkpoint keeps over restarts; empty outside of a query."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+
 def _attempt() -> str:
     return uuid.uuid4().hex[:12]
 
@@ -116,11 +121,6 @@ class SnapshotTable:
     def has_version(self, version: int) -> bool:
         return version in self._complete()
 
-    def latest_before(self, version: int) -> int | None:
-        """The newest complete snapshot with a number below ``version``."""
-        older = [v for v in self._complete() if v < version]
-        return max(older) if older else None
-
     def read(self, version: int | None = None) -> DataFrame:
         """The newest complete snapshot, or the given one."""
         found = self._complete()
@@ -161,30 +161,31 @@ class BatchLog:
                 return name
         return None
 
-    def _committed(self) -> dict[int, str]:
+    def _committed(self) -> dict[tuple[int, str], str]:
         found = {}
         for name in self._fs.children():
             m = _BATCH_DIR.match(name)
             if m:
                 attempt = self._committed_attempt(name)
                 if attempt is not None:
-                    found[int(m.group(1))] = f"{name}/{attempt}"
+                    found[int(m.group(1)), m.group(2) or ""] = f"{name}/{attempt}"
         return found
 
     def committed_batches(self) -> list[int]:
-        return sorted(self._committed())
-
-    def is_committed(self, batch_id: int) -> bool:
-        return self._committed_attempt(f"batch_id={batch_id}") is not None
-
-    def append(self, df: DataFrame, batch_id: int) -> bool:
-        """Append one batch; returns False when it was already committed."""
-        if self.is_committed(batch_id):
+        return sorted(batch for batch, _ in self._committed())
+
+    def append(self, df: DataFrame, batch_id: int, writer: str = "") -> bool:
+        """Append one batch of a writer (hex digits and dashes); returns False
+        when it was already committed. The batch is then computed all the same,
+        because a streaming query saves its state while it runs."""
+        folder = f"batch_id={batch_id}" + (f"-{writer}" if writer else "")
+        if self._committed_attempt(folder) is not None:
+            df.write.format("noop").mode("overwrite").save()
             return False
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self._fs.qualified(f"batch_id={batch_id}", f"attempt={_attempt()}"))
+        writer.parquet(self._fs.qualified(folder, f"attempt={_attempt()}"))
         return True
 
     def read(self, schema: str | None = None) -> DataFrame:

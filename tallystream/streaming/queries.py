@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 
 from ..functions.text import composite_id
 from ..operators.visits import POSITION, decode_messages
-from ..sources.storage import BatchLog
-from .runner import AVAILABLE_NOW, DEDUPE_HORIZON, distinct_positions, run_until_done, start
+from ..sources.storage import BatchLog, query_id
+from .runner import AVAILABLE_NOW, distinct_positions, run_until_done, start
 
 BATCH = "_batch"
 
 
-def decoded_visits(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Streaming visits: copies of a topic position dropped, payload decoded."""
-    return decode_messages(distinct_positions(records, horizon))
+def decoded_visits(records: DataFrame) -> DataFrame:
+    """Streaming visits: payload decoded, then copies of a topic position
+    dropped, so that the shuffle carries narrow rows."""
+    return distinct_positions(decode_messages(records))
 
 
 def running_counts(visits: DataFrame) -> DataFrame:
@@ -50,13 +51,12 @@ def daily_viewer_sketches(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def unique_visits(visits: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Visits with a composite id, one per id: resends arriving within the
-    horizon (by broker time) of the first copy are dropped."""
+def unique_visits(visits: DataFrame) -> DataFrame:
+    """Visits with a composite id, one per id, whenever a resend arrives."""
     with_id = visits.withColumn(
         "id_visit", composite_id(*[F.col(c) for c in ("id_user", "id_video", "id_device", "id_location", "visit_date")])
     ).where(F.col("id_visit").isNotNull())
-    return with_id.dropDuplicatesWithinWatermark(["id_visit"]).select(
+    return with_id.dropDuplicates(["id_visit"]).select(
         "id_visit", "id_user", "id_video", "id_device", "id_location", "visit_date"
     )
 
@@ -88,7 +88,7 @@ class Changelog:
         self.log = BatchLog(spark, path)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        self.log.append(df.withColumn(BATCH, F.lit(batch_id).cast("bigint")), batch_id)
+        self.log.append(df.withColumn(BATCH, F.lit(batch_id).cast("bigint")), batch_id, query_id(self.spark))
 
     def run(self, updates: DataFrame, checkpoint: str, trigger: dict | None = None, timeout_seconds: float | None = None):
         writer = updates.writeStream.outputMode("update").foreachBatch(self.write_batch)

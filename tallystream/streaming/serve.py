@@ -17,8 +17,8 @@ Two kinds of serving table:
   per batch is proportional to the keys it touched; a replayed batch writes
   the same rows again, which changes nothing. This is the production setup.
 * a :class:`~tallystream.sources.storage.SnapshotTable` folder: each batch
-  writes one complete snapshot numbered by the batch id, so readers never see
-  a key missing or doubled and a replayed batch is skipped. Every batch
+  writes one complete snapshot, so readers never see a key missing or doubled.
+  A replayed batch puts the same rows in place again. Every batch
   rewrites the whole table, which suits backfills, tests and small tables.
 """
 
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.enrich import CachedLookup
-from ..operators.maintain import reject_null_keys, replace_by_key
+from ..operators.maintain import replace_by_key
 from ..sources.sqlstore import JdbcStore
 from ..sources.storage import SnapshotTable
 from ..sources.tables import COUNTER_CHANGES_SCHEMA
@@ -86,13 +86,8 @@ class ServingRefresh:
         if self.jdbc is not None:
             self.jdbc.replace_by_key(incoming, self.jdbc_table, "id_video")
             return
-        version = batch_id + 2  # snapshot 1 is the table as it stood before the job
-        if self.serving.has_version(version):
-            return
-        reject_null_keys(incoming, "id_video")
-        base = self.serving.latest_before(version)
-        target = self.serving.read(base) if base is not None else self.spark.createDataFrame([], incoming.schema)
-        self.serving.write(replace_by_key(target, incoming, "id_video"), version)
+        target = self.serving.read() if self.serving.exists() else self.spark.createDataFrame([], incoming.schema)
+        self.serving.write(replace_by_key(target, incoming, "id_video"))
 
     def start(self, changes: DataFrame, trigger: dict | None = None):
         writer = self.newest_totals(changes).writeStream.outputMode("update").foreachBatch(self.process_batch)

@@ -18,31 +18,34 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, x) for x in t))
 
 
-def test_visit_id_appended_last(spark):
-    df = spark.createDataFrame([(1, 2, 3, 4, 5), (10, 20, 30, 40, 50)], "id_user bigint, id_video bigint, id_device bigint, id_location bigint, visit_date bigint")
-    out = with_visit_id(df)
-    assert out.columns[-1] == "id_visit"
-    assert [r.id_visit for r in out.orderBy("id_user").collect()] == ["1_2_3_4_5", "10_20_30_40_50"]
+def test_visit_ids_differ_in_every_part_and_need_all(spark):
+    base = {"id_user": 7, "id_video": 7, "id_device": 7, "id_location": 7, "visit_date": 7}
+    changed = [base | {part: value} for part in base for value in (77, None)]
+    out = with_visit_id(spark.createDataFrame([tuple(r.values()) for r in [base, *changed]], ", ".join(f"{c} bigint" for c in base)))
+    assert out.columns == [*base, "id_visit"]
+    ids = [r.id_visit for r in out.collect()]
+    assert ids.count(None) == len(base) and len(set(ids)) == len(base) + 2
 
 
-def test_largest_total_wins_not_last(spark):
-    df = spark.createDataFrame([(1234, 2), (1234, 3), (5678, 10), (5678, 1)], KV)
-    assert rows(max_by_key(df, "id_video", "count")) == [(1234, 3), (5678, 10)]
+def test_totals_repeated_by_later_commits_do_not_go_back(spark):
+    feed = [(video, min(10 * version, 40 + video)) for version in range(9, 0, -1) for video in (3, 1, 2)]
+    assert rows(max_by_key(spark.createDataFrame(feed, KV), "id_video", "count")) == [(1, 41), (2, 42), (3, 43)]
 
 
-def test_count_per_key_counts_repeats_and_nulls(spark):
-    df = spark.createDataFrame([(1234, 1), (1234, 2), (5678, 3), (None, 4), (None, 4)], "id_video bigint, id_location bigint")
+def test_counts_add_up_over_any_partitions(spark):
+    watched = [None if n % 10 == 0 else n % 3 for n in range(600)]
+    df = spark.createDataFrame([(v, "x") for v in watched], "id_video bigint, city string").repartition(7)
     out = count_by_key(df, "id_video")
     assert out.columns == ["id_video", "count"]
-    assert rows(out) == [(1234, 2), (5678, 1), (None, 2)]
+    assert rows(out) == [(v, watched.count(v)) for v in (0, 1, 2, None)]
 
 
-def test_enrich_inner_join_drops_unknown_and_repeats_dimension_keys(spark):
-    left = spark.createDataFrame([(1234, 2), (5678, 1), (9, 7), (None, 3)], KV)
-    right = spark.createDataFrame([(1234, "Hello"), (5678, "All ok!"), (5678, "again")], "id_video bigint, somecol string")
-    out = enrich_with_dimension(left, right)
-    assert out.columns == ["id_video", "count", "somecol"]
-    assert rows(out) == [(1234, 2, "Hello"), (5678, 1, "All ok!"), (5678, 1, "again")]
+def test_enriching_keeps_only_catalogued_videos(spark):
+    counts = spark.createDataFrame([(v, v * v) for v in range(6)] + [(None, 50)], KV)
+    catalogue = spark.createDataFrame([(v, f"title {v}", "MUSIC") for v in (2, 4, 8)] + [(None, "no id", "MUSIC")], KT + ", category string")
+    out = enrich_with_dimension(counts, catalogue)
+    assert out.columns == ["id_video", "count", "video", "category"]
+    assert rows(out) == [(2, 4, "title 2", "MUSIC"), (4, 16, "title 4", "MUSIC")]
 
 
 def test_additive_merge(spark):
@@ -148,7 +151,7 @@ def test_half_written_attempts_are_ignored_and_left_alone(spark, tmp_path):
     partial.mkdir(parents=True)
     (partial / "part-00000.parquet").write_bytes(b"not parquet")
     log = BatchLog(spark, str(tmp_path / "log"))
-    assert not log.is_committed(0)
+    assert log.committed_batches() == []
     assert log.append(spark.createDataFrame([(1, 1)], KV), 0)
     assert rows(log.read(KV)) == [(1, 1)]
     assert (partial / "part-00000.parquet").exists()

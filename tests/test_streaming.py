@@ -19,6 +19,7 @@ from tallystream.sources.topic import Topic, read_stream
 from tallystream.streaming import queries as sq
 from tallystream.streaming.ingest import LOG_COLUMNS, VisitIngest, rebuild_counters
 from tallystream.streaming.serve import ServingRefresh, read_change_feed
+from tallystream.plans import streams
 from tallystream.operators.enrich import CachedLookup
 
 PARTS = 4
@@ -188,3 +189,47 @@ def test_streamed_daily_viewer_estimates_within_bound(spark, topic_dir, tmp_path
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.03 * n
+
+
+def test_records_count_in_whatever_order_their_files_arrive(spark, topic_dir, expected, tmp_path):
+    folder = tmp_path / "newest_first"
+    folder.mkdir()
+    for i, f in enumerate(sorted(topic_dir.iterdir(), reverse=True)):
+        (folder / f.name).write_bytes(f.read_bytes())
+        os.utime(folder / f.name, (1_700_000_000 + i * 100,) * 2)
+    job = VisitIngest(spark, str(tmp_path / "ingest"))
+    job.run_available(Topic(folder=str(folder), max_per_trigger=1))
+    assert rows(job.visit_log()) == expected["log"]
+    assert rows(job.counter_table()) == expected["counts"]
+
+
+def test_restart_after_a_crash_before_the_last_commit(spark, topic_dir, expected, tmp_path):
+    job = VisitIngest(spark, str(tmp_path / "ingest"))
+    topic = Topic(folder=str(topic_dir), max_per_trigger=2)
+    job.run_available(topic)
+    for query in ("log", "counts"):
+        folder = tmp_path / "ingest" / "_checkpoint" / query
+        last = max(int(f.name) for f in (folder / "commits").iterdir() if f.name.isdigit())
+        for f in (folder / "commits").glob(f"*{last}*"):
+            f.unlink()
+        for f in [*(folder / "state").rglob(f"{last + 1}*.*"), *(folder / "state").rglob(f".{last + 1}*.crc")]:
+            f.unlink()
+    VisitIngest(spark, str(tmp_path / "ingest")).run_available(topic)
+    assert rows(job.visit_log()) == expected["log"]
+    assert rows(job.counter_table()) == expected["counts"]
+
+
+def test_tables_of_several_files_and_repeated_loads(spark, sf001, tmp_path):
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name, order in (("visit_messages", "broker_time"), ("video_count_changes", "commit_version"), ("video", "id_video")):
+        split_table(f"{sf001}/{name}.parquet", tables / f"{name}.parquet", 3, order)
+    for job in (streams.ingest_visit_events, streams.counter_change_stream):
+        assert rows(job(spark, str(tables))) == rows(job(spark, sf001))
+    both = str(tmp_path / "loaded")
+    first = streams.load_video_catalogue(spark, sf001, both).count()
+    extra = tmp_path / "extra"
+    extra.mkdir()
+    read_table(spark, sf001, "video").limit(5).write.parquet(str(extra / "video.parquet"))
+    for _ in range(2):
+        assert streams.load_video_catalogue(spark, str(extra), both).count() == first + 5
