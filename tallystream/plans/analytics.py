@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from ..config import fresh_dir
 from ..functions.hashing import in_sample
-from ..operators import activity, catalogue, coview, engagement, quality, sketches
+from ..operators import activity, catalogue, coview, engagement, quality, sketches, upkeep
 from ..operators.visits import distinct_records, visits, with_visit_id
-from ..sources.storage import BatchLog, SnapshotTable
+from ..sources.storage import BatchLog, SnapshotTable, staged
 from ..streaming.ingest import LOG_COLUMNS
 from .inputs import catalogue_with_category, newest_totals, table, views_per_video, visit_rows
 
@@ -139,6 +139,26 @@ def bot_suspect_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.bot_suspects(visit_rows(spark, tables_dir))
 
 
+def audited_video_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per video without resent copies and without visits of suspected crawlers, beside the raw count."""
+    columns = ("id_user", "id_video", "visit_date", "id_visit")
+    sent = staged(with_visit_id(visit_rows(spark, tables_dir)).select(*columns), "identified-visits")
+    return quality.audited_views(sent, activity.bot_suspects(sent))
+
+
+# --- running jobs ---------------------------------------------------------------
+
+
+def ingest_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per micro-batch of the ingest job: its records and how long the newest one waited to be committed."""
+    return upkeep.ingest_lag(table(spark, tables_dir, "visit_messages"), table(spark, tables_dir, "ingest_batches"))
+
+
+def serving_snapshot_cleanup(spark: SparkSession, tables_dir: str, keep: int = 10) -> DataFrame:
+    """Old snapshots of the serving table that no reader uses any more, to be removed by their owner."""
+    return upkeep.unused_snapshots(table(spark, tables_dir, "serving_snapshots"), table(spark, tables_dir, "snapshot_reads"), keep)
+
+
 # --- co-viewing ----------------------------------------------------------------
 
 

@@ -8,7 +8,10 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("visit_messages", "video", "visitors", "device", "locations", "video_count_changes", "video_views")
+TABLES = (
+    "visit_messages", "video", "visitors", "device", "locations", "video_count_changes", "video_views",
+    "ingest_batches", "serving_snapshots", "snapshot_reads",
+)
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
