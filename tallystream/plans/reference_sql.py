@@ -2,7 +2,8 @@
 
 Each ``sql/<name>.sql`` file reads the stored tables under their own names
 (``visit_messages``, ``video``, ``visitors``, ``device``, ``locations``,
-``video_count_changes``, ``video_views``). Files that read ``visits`` get the
+``video_count_changes``, ``video_views``, ``ingest_batches``,
+``serving_snapshots``, ``snapshot_reads``). Files that read ``visits`` get the
 decoded-visits step of ``sql/visits.sql`` put in front. The statements serve
 as an independent check of the Spark jobs.
 """
@@ -42,15 +43,19 @@ def _body(name: str) -> str:
     return "\n".join(lines).strip()
 
 
+def with_visits(statement: str) -> str:
+    """The statement with the decoded-visits step in front if it reads ``visits``."""
+    if not re.search(r"\bvisits\b", statement):
+        return statement
+    visits = _body("visits")
+    if re.match(r"(?i)^with\s", statement):
+        return f"WITH {visits},\n{statement[5:]}"
+    return f"WITH {visits}\n{statement}"
+
+
 def reference_sql(name: str) -> str:
     """The full statement for a job or a reference statement name."""
-    body = _body(SQL_FOR_JOB.get(name, name))
-    if not re.search(r"\bvisits\b", body):
-        return body
-    visits = _body("visits")
-    if re.match(r"(?i)^with\s", body):
-        return f"WITH {visits},\n{body[5:]}"
-    return f"WITH {visits}\n{body}"
+    return with_visits(_body(SQL_FOR_JOB.get(name, name)))
 
 
 def jobs_with_reference_sql(job_names) -> dict[str, str]:

@@ -3,8 +3,9 @@
 A streaming job here treats ``<tables_dir>/visit_messages.parquet`` (or the
 counter change feed) as its topic, runs with the available-now trigger (every
 record present at start, then stop), and returns its output table read back.
-Checkpoints and outputs go to a fresh folder under the session's shared
-checkpoint folder, so a rerun never sees an earlier run's state.
+Checkpoints and outputs go to the folder ``root``: a later call with the same
+one goes on with the records that are new since. Without ``root`` a job starts
+afresh in a new folder under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from ..config import fresh_dir, state_partitions, use_utc
 from ..operators.catalogue import split_required
 from ..operators.enrich import CachedLookup
-from ..operators.visits import complete_visits, with_visit_id
+from ..operators.visits import complete_visits, decode_messages, with_visit_id
 from ..sources.storage import BatchLog
 from ..sources.tables import VIDEO_SCHEMA, VISITORS_SCHEMA, read_table
 from ..sources.topic import Topic, encode_visits, publish, read_stream
@@ -87,56 +88,58 @@ def serve_video_views(spark: SparkSession, tables_dir: str, root: str | None = N
 # --- other streams -------------------------------------------------------------------
 
 
-def stream_running_video_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_running_video_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """All-time visits per video kept by a streaming aggregate; every batch's new totals go to a changelog."""
-    root = fresh_dir(spark, "running_counts")
+    root = root or fresh_dir(spark, "running_counts")
     log = sq.Changelog(spark, f"{root}/changes")
     with state_partitions(spark):
         log.run(sq.running_counts(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint")
     return log.largest(["id_video"], "count")
 
 
-def stream_hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_views(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Streaming visits per video and hour of visit time; late visits still count in their own hour."""
-    root = fresh_dir(spark, "hourly_views")
+    root = root or fresh_dir(spark, "hourly_views")
     log = sq.Changelog(spark, f"{root}/changes")
     with state_partitions(spark):
         log.run(sq.hourly_counts(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint")
     return log.largest(["id_video", "hour"], "views")
 
 
-def stream_approx_daily_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_approx_daily_viewers(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Streaming estimate of distinct users per UTC day, kept as sketches in the stream state."""
-    root = fresh_dir(spark, "daily_viewers")
+    root = root or fresh_dir(spark, "daily_viewers")
     log = sq.Changelog(spark, f"{root}/changes")
     with state_partitions(spark):
         log.run(sq.daily_viewer_sketches(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint")
     return log.latest(["day"], "users_est")
 
 
-def dedupe_resent_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedupe_resent_visits(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream of unique visits: later copies of a composite visit id are dropped."""
-    root = fresh_dir(spark, "unique_visits")
+    root = root or fresh_dir(spark, "unique_visits")
     stream = sq.unique_visits(sq.decoded_visits(_records(spark, tables_dir)))
     with state_partitions(spark):
         sq.run_to_files(stream, f"{root}/visits", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/visits")
 
 
-def stream_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_session_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Streaming session windows per user (30-minute gap), reported once the watermark closes them."""
-    root = fresh_dir(spark, "sessions")
+    root = root or fresh_dir(spark, "sessions")
     stream = sq.session_counts(_records(spark, tables_dir))
     with state_partitions(spark):
         sq.run_to_files(stream, f"{root}/sessions", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/sessions")
 
 
-def counter_change_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def counter_change_stream(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1, root: str | None = None
+) -> DataFrame:
     """Every row of the change feed, streamed a bounded number of files per
     trigger into an exactly-once file sink, and read back."""
     use_utc(spark)
-    root = fresh_dir(spark, "counter_changes")
+    root = root or fresh_dir(spark, "counter_changes")
     changes = read_change_feed(spark, _stream_path(tables_dir, "video_count_changes"), max_files_per_trigger=max_files_per_trigger)
     sq.run_to_files(changes, f"{root}/rows", f"{root}/_checkpoint", AVAILABLE_NOW)
     return spark.read.parquet(f"{root}/rows").select("id_video", "count", "commit_version", "commit_time")
@@ -153,6 +156,35 @@ def rebuild_counters_from_log(spark: SparkSession, tables_dir: str, root: str |
     return rebuild_counters(spark, log, root or fresh_dir(spark, "rebuilt_counters"))
 
 
+def count_on_after_rebuild(
+    spark: SparkSession, log: DataFrame, new_records: Topic, catalogue: DataFrame, root: str | None = None
+) -> DataFrame:
+    """Recount lost counters from the fact log (``LOG_COLUMNS``), then run both
+    streaming jobs on the records that the log lacks.
+
+    Returns the served rows, with ``restored``, each video's total right after
+    the rebuild. With the same ``root`` a later call keeps the rebuilt totals
+    and goes on with new records.
+    """
+    use_utc(spark)
+    root = root or fresh_dir(spark, "restored")
+    ingest = VisitIngest(spark, f"{root}/ingest")
+    restored = rebuild_counters(spark, log, ingest.root)
+    ingest.append_log(log, 0)
+    titles = CachedLookup(lambda: catalogue, ["id_video", "title"])
+    serving = ServingRefresh(spark, f"{root}/video_views", f"{root}/_serving", titles)
+    try:
+        with state_partitions(spark):
+            ingest.run_available(new_records)
+            serving.run_available(read_change_feed(spark, f"{ingest.changes.path}/*/*"))
+    finally:
+        titles.release()
+    before = restored.select("id_video", F.col("count").alias("restored"))
+    return serving.table().join(before, "id_video", "left").select(
+        "id_video", "video", F.coalesce("restored", F.lit(0)).cast("bigint").alias("restored"), "count"
+    )
+
+
 # --- loads, log and publishing ---------------------------------------------------------
 
 
@@ -197,6 +229,16 @@ def publish_visit_events(spark: SparkSession, tables_dir: str, folder: str | Non
     return spark.read.parquet(target.folder).select("topic_partition", "topic_offset", "value")
 
 
+def republish_visits_restamped(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish complete visits again with the time of sending as their visit
+    time, for replays and load tests, and read the decoded messages back."""
+    target = Topic(folder=folder or fresh_dir(spark, "restamped_visits"))
+    sent = complete_visits(visit_rows(spark, tables_dir)).withColumn("visit_date", F.current_timestamp())
+    publish(encode_visits(sent), target)
+    messages = spark.read.parquet(target.folder).withColumn("payload", F.col("value").cast("binary"))
+    return decode_messages(messages.withColumn("broker_time", F.lit(None).cast("timestamp"))).drop("broker_time")
+
+
 def read_video_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole catalogue as stored (file splits are read in parallel; a
     JDBC catalogue is read in ranges of id_video by ``JdbcStore.read``)."""

@@ -233,3 +233,25 @@ def test_tables_of_several_files_and_repeated_loads(spark, sf001, tmp_path):
     read_table(spark, sf001, "video").limit(5).write.parquet(str(extra / "video.parquet"))
     for _ in range(2):
         assert streams.load_video_catalogue(spark, str(extra), both).count() == first + 5
+
+
+def test_running_counts_go_on_in_the_same_folder(spark, sf001, tmp_path):
+    """A second call with the same folder adds only what is new."""
+    tables, root = tmp_path / "tables", str(tmp_path / "job")
+    tables.mkdir()
+    files = split_table(f"{sf001}/visit_messages.parquet", tmp_path / "parts", 2, "topic_offset")
+    topic = tables / "visit_messages.parquet"
+    topic.mkdir()
+    for file in files:
+        os.link(file, topic / file.name)
+        counted = streams.stream_running_video_counts(spark, str(tables), root)
+        assert rows(counted) == rows(count_by_key(visits(spark.read.parquet(str(topic))), "id_video"))
+
+
+def test_restamped_visits_carry_the_time_of_sending(spark, sf001):
+    before = spark.sql("SELECT current_timestamp()").first()[0]
+    sent = streams.republish_visits_restamped(spark, sf001)
+    after = spark.sql("SELECT current_timestamp()").first()[0]
+    original = visits(read_table(spark, sf001, "visit_messages")).dropna()
+    assert rows(sent.drop("visit_date")) == rows(original.drop("visit_date", "broker_time"))
+    assert all(before <= r.visit_date <= after for r in sent.select("visit_date").collect())
