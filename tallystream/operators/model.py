@@ -116,7 +116,7 @@ def _accuracy(predicted: DataFrame) -> float:
 
 @dataclass
 class PreferenceModel:
-    model: PipelineModel | None
+    model: PipelineModel
     majority: str
     uses_model: bool
     validation_accuracy: float
@@ -124,7 +124,7 @@ class PreferenceModel:
 
     def predict(self, features: DataFrame) -> DataFrame:
         """``(id_user, predicted_category)`` for every feature row."""
-        if not self.uses_model or self.model is None:
+        if not self.uses_model:
             return features.select("id_user", F.lit(self.majority).alias("predicted_category"))
         labels = F.array(*[F.lit(x) for x in _labels(self.model)])
         scored = self.model.transform(features)
@@ -134,7 +134,7 @@ class PreferenceModel:
 def train(
     examples: DataFrame, user_features: DataFrame, holdout_modulus: int = 5, validation_modulus: int = 7
 ) -> PreferenceModel:
-    """Fit on users outside the hold-out and outside a validation share; keep
+    """Fit on users outside the hold-out and outside a validation share; use
     the model only if, on the validation users (scored the way predictions
     are made: one feature row per visitor), it does at least as well as the
     majority category."""
@@ -146,9 +146,7 @@ def train(
     val_users = user_features.join(validation.select("id_user").distinct(), "id_user", "left_semi")
     acc = _accuracy(validation.join(fitted.predict(val_users), "id_user"))
     base = _accuracy(validation.withColumn("predicted_category", F.lit(majority)))
-    if acc >= base:
-        return PreferenceModel(fitted.model, majority, True, acc, base)
-    return PreferenceModel(None, majority, False, acc, base)
+    return PreferenceModel(fitted.model, majority, acc >= base, acc, base)
 
 
 def heldout_report(examples: DataFrame, predictions: DataFrame, majority: str, holdout_modulus: int = 5) -> DataFrame:

@@ -4,9 +4,8 @@
   small for videos with few viewers and are merged across partitions.
 * Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``),
   which return values of the data with a bounded rank error.
-* Heavy hitters come from a map-side combined count; the per-key state is
-  bounded by the keys of one partition and spills to disk under memory
-  pressure, and the final top list is a bounded top-k.
+* Heavy hitters come from frequent-items sketches (``approx_top_k``), which
+  hold a fixed number of videos however many there are.
 * Shares come from a 1-in-100 sample chosen by hashing each record's
   position, so reruns and any partitioning pick the same records.
 """
@@ -22,6 +21,8 @@ from ..functions.hashing import in_sample
 VIEWER_REGISTERS = 14
 # Rank accuracy of percentile summaries: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
+# Videos that a frequent-items sketch tracks: counts are at most 3.5 / 12288 of all visits too high.
+TRACKED_VIDEOS = 12_288
 
 
 def approx_unique_viewers(visits: DataFrame, registers: int = VIEWER_REGISTERS) -> DataFrame:
@@ -48,13 +49,12 @@ def daily_view_quantiles(daily: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     )
 
 
-def heavy_hitters(visits: DataFrame, k: int = 100) -> DataFrame:
-    """Up to ``k`` most visited videos with their counts (ties to the smaller id).
-
-    Every video above 1/k of the visits is among them.
-    """
-    counts = visits.where(F.col("id_video").isNotNull()).groupBy("id_video").agg(F.count(F.lit(1)).alias("views_est"))
-    return counts.orderBy(F.desc("views_est"), F.asc("id_video")).limit(k)
+def heavy_hitters(visits: DataFrame, k: int = 100, tracked: int = TRACKED_VIDEOS) -> DataFrame:
+    """Up to ``k`` most visited videos with estimated counts, which are never
+    too low. Every video above 1/k of the visits is among them."""
+    known = visits.where(F.col("id_video").isNotNull())
+    top = known.agg(F.expr(f"approx_top_k(id_video, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("id_video"), F.col("count").alias("views_est"))
 
 
 def sampled_share(visits: DataFrame, catalogue: DataFrame, one_in: int = 100) -> DataFrame:

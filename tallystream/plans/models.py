@@ -25,8 +25,7 @@ def category_preference_model(spark: SparkSession, tables_dir: str, model_path:
     features = model.visitor_features(examples, visitors, F.lit(as_of)).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = model.train(examples, features)
     path = model_path or fresh_dir(spark, "category_model")
-    if fitted.model is not None:
-        fitted.model.write().save(f"{path}/pipeline")
+    fitted.model.write().save(f"{path}/pipeline")
     out = SnapshotTable(spark, f"{path}/predictions")
     out.write(fitted.predict(features))
     predictions = out.read()
@@ -38,12 +37,15 @@ def category_preference_model(spark: SparkSession, tables_dir: str, model_path:
     return predictions
 
 
-def daily_views_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seasonal-mean forecast of each video's daily views for the week after
-    the last day of the data (the last day with visits not dated after the
-    newest broker time)."""
+def daily_views_forecast(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Forecast of each video's daily views for the week after the last
+    complete day, which is the day before the newest broker time. The error on
+    the last week, beside that of repeating the week before, is written next
+    to it."""
     newest = table(spark, tables_dir, "visit_messages").agg(F.max("broker_time")).first()[0]
-    dated = visit_rows(spark, tables_dir).where(F.col("visit_date") <= F.lit(newest))
+    last_day = F.date_sub(F.to_date(F.lit(newest)), 1)
+    dated = visit_rows(spark, tables_dir).where(F.to_date("visit_date") <= last_day)
     daily = staged(activity.daily_views(dated), "daily_views")
-    last_day = daily.agg(F.max("day")).first()[0]
-    return forecast.seasonal_forecast(daily, F.lit(last_day))
+    report = SnapshotTable(spark, report_path or fresh_dir(spark, "forecast_report"))
+    report.write(forecast.heldout_errors(daily, last_day))
+    return forecast.weekly_forecast(daily, last_day)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import python_decoder as ref
-from tallystream.operators import coview, forecast, ranking, sampling
+from tallystream.operators import coview, forecast, ranking, sampling, sketches
 from tallystream.plans import analytics
 from tallystream.sources.storage import SnapshotTable
 
@@ -95,6 +95,12 @@ def test_heavy_hitters_conditions(spark, sf001, small_visits):
         assert counts[vid] <= est <= counts[vid] + 0.001 * total
 
 
+def test_heavy_hitters_among_more_videos_than_a_sketch_tracks(spark):
+    views = spark.range(26_000).select(F.when(F.col("id") < 6_000, F.col("id") % 3).otherwise(F.col("id")).alias("id_video"))
+    got = {r.id_video: r.views_est for r in sketches.heavy_hitters(views, 10, 768).collect()}
+    assert all(2_000 <= got[v] <= 2_000 + 26_000 * 3.5 / 768 for v in range(3))
+
+
 def test_sampled_share_within_bound(spark, data_dir):
     # The bound is statistical: it needs a sample of a few thousand visits,
     # which the 1-in-100 sample of the sf0.1 tables holds.
@@ -195,18 +201,33 @@ def test_random_match_keeps_rows_without_candidates(spark):
     assert got[1] in (100, 101, 102) and got[3] is None and got[4] is None
 
 
-def test_seasonal_forecast_matches_python(spark):
+def test_weekly_forecast_matches_python(spark):
     last = dt.date(2026, 3, 28)
-    daily = [(1, last - dt.timedelta(days=d), d + 1) for d in range(0, 40, 3)] + [(2, last, 8)]
+    daily = [(1, last - dt.timedelta(days=d), d + 1) for d in range(0, 40, 3)] + [(2, last - dt.timedelta(days=1), 8), (3, last - dt.timedelta(days=50), 4)]
     df = spark.createDataFrame(daily, "id_video bigint, day date, views bigint")
-    got = {(r.id_video, r.day): r.views_forecast for r in forecast.seasonal_forecast(df, F.lit(last)).collect()}
-    expected = defaultdict(float)
-    for vid, day, views in daily:
-        back = (last - day).days
-        if back < 28:
-            expected[(vid, day + dt.timedelta(days=7 * (back // 7 + 1)))] += views / 4
-    assert got == pytest.approx(dict(expected))
-    assert all(last < d <= last + dt.timedelta(days=7) for _, d in got)
+    got = {(r.id_video, r.day): r.views_forecast for r in forecast.weekly_forecast(df, F.lit(last)).collect()}
+    recent = [(v, d, n) for v, d, n in daily if (last - d).days < 28]
+    totals = Counter()
+    for _, day, n in recent:
+        totals[day] += n
+    average = sum(totals.values()) / len(totals)
+    expected = {}
+    for ahead in range(1, 8):
+        day = last + dt.timedelta(days=ahead)
+        same = [n for d, n in totals.items() if d.weekday() == day.weekday()]
+        factor = sum(same) / len(same) / average if same else 1
+        for video, age in ((1, 28), (2, 2), (3, 28)):
+            expected[video, day] = factor * sum(n for v, _, n in recent if v == video) / age
+    assert got == pytest.approx(expected)
+
+
+def test_forecast_is_no_worse_than_repeating_a_week(spark, data_dir, tmp_path):
+    from tallystream.plans import models
+
+    weeks = models.daily_views_forecast(spark, str(data_dir / "sf0.01"), str(tmp_path / "report"))
+    assert weeks.groupBy("id_video").count().where("count <> 7").isEmpty()
+    report = SnapshotTable(spark, str(tmp_path / "report")).read().first()
+    assert report.forecast_error <= report.repeated_week_error
 
 
 def test_category_model_beats_majority_on_heldout(spark, data_dir, tmp_path):
