@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 # How byte-level vocabularies split a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KEPT_WORDS = 1_000_000  # encoded words a Python worker remembers
+KEPT_WORDS = 200_000  # encoded words a Python worker remembers, about 50 MB
 ROWS_AT_ONCE = 500
 
 
@@ -44,6 +44,8 @@ def _pair(a: int, b: int) -> int:
 class BytePairs(dict):
     """An encoder and decoder for one vocabulary. As a mapping it gives the
     encoded ids of a word, little-endian in four bytes each, and remembers them.
+    When it has gathered half of the words it may keep, it starts anew and takes
+    over from the former half only what it meets again.
 
     Inside, tokens are numbered in the order in which merging forms them:
     single bytes first, then one token per merge. Their bytes are held as
@@ -52,6 +54,7 @@ class BytePairs(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        self.former: dict[str, bytes] = {}
         spec = json.loads(definition)
         vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
         as_byte = _printable_bytes()
@@ -161,14 +164,17 @@ class BytePairs(dict):
         return taken
 
     def __missing__(self, word: str) -> bytes:
-        ids = b"".join([self.ids[n] for n in self._tokens(word.encode().decode("latin-1"))])
+        ids = self.former.get(word)
+        if ids is None:
+            ids = b"".join([self.ids[n] for n in self._tokens(word.encode().decode("latin-1"))])
         if len(word) <= 64:
             self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, little-endian in four bytes each."""
-        if len(self) > KEPT_WORDS:
+        if len(self) > KEPT_WORDS // 2:
+            self.former = dict(self)
             self.clear()
         if len(self.pairs) > 4 * KEPT_WORDS:
             self.pairs.clear()

@@ -35,6 +35,13 @@ def test_ids_equal_the_tokenizers_library(known):
         assert pairs.decode(ids) == known.decode(expected, skip_special_tokens=False)
 
 
+def test_forgetting_words_changes_no_ids(known, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "KEPT_WORDS", 20)
+    pairs = byte_pairs.BytePairs(byte_pairs.read_definition(PATH))
+    for text in _texts()[:500] * 2:
+        assert np.frombuffer(pairs.encode(text or ""), "<u4").tolist() == known.encode(text or "", add_special_tokens=False).ids
+
+
 def test_round_trip_on_spark(spark, known):
     definition = byte_pairs.read_definition(PATH)
     texts = _texts()[:300]
