@@ -74,23 +74,28 @@ def related(pairs: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("id_video", F.col("rank").cast("int"), "related_video", "baskets")
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` where component is the smallest node reachable.
 
-    Min-label propagation with pointer jumping: each round every node takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Each round's labels are checkpointed to the shared checkpoint
-    folder to cut the lineage, and the loop ends when no label changes (one
-    small count per round).
+    Each round every node takes the smallest label among itself and its
+    neighbours, and passes it on to the node that its old label names, so that
+    a whole region joins a neighbouring one at once. Then it takes the label of
+    its label. Long chains so settle in few rounds, whatever the order of their
+    ids. Each round's labels are checkpointed to the shared checkpoint folder to
+    cut the lineage, and the loop ends when no label changes (one small count
+    per round). An edge with a null end links nothing and is left out.
     """
     shared_root(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
     e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = e.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
+        own = labels.withColumn("old", F.col("label"))
         from_neighbours = e.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        proposed = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
+        seen = own.unionByName(from_neighbours, allowMissingColumns=True).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        proposed = seen.select(F.explode(F.array("node", "old")).alias("node"), "label").groupBy("node").agg(F.min("label").alias("label"))
         label_of_label = proposed.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
         jumped = (
             proposed.join(label_of_label, "label", "left")
@@ -100,10 +105,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         old = labels.withColumnRenamed("label", "old")
         changed = jumped.join(old, "node").where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))
 
 

@@ -149,6 +149,13 @@ def test_connected_components_match_union_find(spark):
     assert got == _python_components(edges)
 
 
+def test_long_chain_whose_ids_rise_to_its_middle(spark):
+    chain = [*range(1, 600, 2), *range(600, 0, -2)]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src bigint, dst bigint")
+    got = {r.node: r.component for r in coview.connected_components(edges).collect()}
+    assert got == dict.fromkeys(chain, 1)
+
+
 def test_coview_related_and_clusters_match_python(spark, data_dir):
     tables = str(data_dir / "sf0.01")
     pairs = {(r.video_a, r.video_b): r.baskets for r in analytics.video_coview_pairs(spark, tables).collect()}
