@@ -174,6 +174,12 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def drop_unknown_language(docs: DataFrame, model: Model, least_score: float = 0.5) -> DataFrame:
-    """The documents whose language the model recognises, columns unchanged."""
+    """The documents whose language the model recognises, columns unchanged.
+
+    A model that has seen no language, as when no document has a label, cannot
+    tell any apart. Then every document with a letter stays.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     gone = staged(identify(docs, model).where(F.col("score") < least_score).select("doc_id"), "unknown-language")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

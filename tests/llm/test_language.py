@@ -36,3 +36,5 @@ def test_nothing_to_learn_from(spark):
     docs = documents(spark, ODD_TEXTS, langs=[None] * len(ODD_TEXTS))
     assert {r.lang_pred for r in identify(docs, train(docs)).collect()} == {"und"}
     assert identify(documents(spark, []), train(docs)).count() == 0
+    kept = {r.text for r in drop_unknown_language(docs, train(docs)).collect()}
+    assert kept == {t for t in ODD_TEXTS if t and any(c.isalpha() for c in t)}
