@@ -125,12 +125,12 @@ def dedupe_resent_visits(spark: SparkSession, tables_dir: str, root: str | None
 
 
 def stream_session_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Streaming session windows per user (30-minute gap), reported once the watermark closes them."""
+    """Streaming session windows per user (30-minute gap), reported when complete; late visits still count in their session."""
     root = root or fresh_dir(spark, "sessions")
-    stream = sq.session_counts(_records(spark, tables_dir))
+    log = sq.Changelog(spark, f"{root}/changes")
     with state_partitions(spark):
-        sq.run_to_files(stream, f"{root}/sessions", f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/sessions")
+        log.run(sq.session_parts(sq.decoded_visits(_records(spark, tables_dir))), f"{root}/_checkpoint")
+    return sq.sessions(log.rows()).where("complete").drop("complete")
 
 
 def counter_change_stream(

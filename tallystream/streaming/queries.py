@@ -10,15 +10,16 @@ always count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import composite_id
-from ..operators.visits import POSITION, decode_messages
+from ..operators.visits import decode_messages
 from ..sources.storage import BatchLog, query_id
 from .runner import AVAILABLE_NOW, distinct_positions, run_until_done, start
 
 BATCH = "_batch"
+SESSION_GAP = 1800  # seconds
 
 
 def decoded_visits(records: DataFrame) -> DataFrame:
@@ -61,24 +62,50 @@ def unique_visits(visits: DataFrame) -> DataFrame:
     )
 
 
-def session_counts(records: DataFrame, gap: str = "30 minutes", lateness: str = "1 day") -> DataFrame:
-    """Session windows per user with a ``gap`` of inactivity, emitted once the
-    watermark on visit time (newest visit time minus ``lateness``) has passed
-    their end. Visits later than that are not added to closed sessions."""
-    visits = decode_messages(records).where(F.col("id_user").isNotNull() & F.col("visit_date").isNotNull())
-    visits = visits.withWatermark("visit_date", lateness).dropDuplicatesWithinWatermark(list(POSITION))
+def session_parts(visits: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
+    """Per user and time slot as long as the session gap: first and last visit,
+    number of visits and newest broker time.
+
+    Visits of one slot always share a session, so these rows are all that
+    sessions need, and a late visit only updates its slot. Nothing expires.
+    """
     return (
-        visits.groupBy("id_user", F.session_window("visit_date", gap).alias("s"))
-        .agg(F.count(F.lit(1)).alias("visits"), F.min("visit_date").alias("first_visit"), F.max("visit_date").alias("last_visit"))
-        .select(
-            "id_user",
-            F.col("first_visit").alias("session_start"),
-            F.col("last_visit").alias("session_end"),
-            "visits",
+        visits.where(F.col("id_user").isNotNull() & F.col("visit_date").isNotNull())
+        .groupBy("id_user", F.floor(F.unix_micros("visit_date") / F.lit(gap_seconds * 1_000_000)).alias("slot"))
+        .agg(
+            F.min("visit_date").alias("first_visit"),
+            F.max("visit_date").alias("last_visit"),
+            F.count(F.lit(1)).alias("visits"),
+            F.max("broker_time").alias("received"),
         )
     )
 
 
+def sessions(parts: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
+    """``id_user, session_start, session_end, visits, complete`` from all
+    versions of the session parts.
+
+    A session ends before more than ``gap_seconds`` of inactivity. It is
+    complete when a record was received that much after its last visit. The
+    clock is the broker's, so a visit dated ahead completes no other session. A
+    late visit still changes its session, or joins two.
+    """
+    newest = parts.groupBy("id_user", "slot").agg(
+        F.min("first_visit").alias("first_visit"), F.max("last_visit").alias("last_visit"), F.max("visits").alias("visits")
+    )
+    by_user = Window.partitionBy("id_user").orderBy("slot")
+    gap = F.unix_micros("first_visit") - F.unix_micros(F.lag("last_visit").over(by_user))
+    begins = F.when(gap <= gap_seconds * 1_000_000, 0).otherwise(1)
+    numbered = newest.withColumn("_begins", begins).withColumn("_session", F.sum("_begins").over(by_user))
+    found = numbered.groupBy("id_user", "_session").agg(
+        F.min("first_visit").alias("session_start"), F.max("last_visit").alias("session_end"), F.sum("visits").alias("visits")
+    )
+    clock = parts.agg(F.max("received").alias("_now"))
+    idle = F.unix_micros("_now") - F.unix_micros("session_end")
+    complete = F.coalesce(idle > gap_seconds * 1_000_000, F.lit(False))
+    return found.crossJoin(clock).select("id_user", "session_start", "session_end", "visits", complete.alias("complete"))
+
+
 class Changelog:
     """Appends what an update-mode query emits per batch to a batch log, with
     the batch id, skipping batches already written."""

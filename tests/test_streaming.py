@@ -139,11 +139,15 @@ def test_unique_visits_stream(spark, topic_dir, tmp_path):
 
 def test_session_stream_reports_only_complete_batch_sessions(spark, topic_dir, tmp_path):
     records = read_stream(spark, Topic(folder=str(topic_dir), max_per_trigger=1))
-    sq.run_to_files(sq.session_counts(records), str(tmp_path / "out"), str(tmp_path / "cp"), timeout_seconds=600)
-    streamed = rows(spark.read.parquet(str(tmp_path / "out")))
-    batch = activity.user_sessions(visits(spark.read.parquet(str(topic_dir))))
-    complete = set(rows(batch.select("id_user", "session_start", "session_end", "visits")))
-    assert streamed and set(streamed) <= complete
+    log = sq.Changelog(spark, str(tmp_path / "out"))
+    log.run(sq.session_parts(sq.decoded_visits(records)), str(tmp_path / "cp"), timeout_seconds=600)
+    streamed = sq.sessions(log.rows())
+    messages = spark.read.parquet(str(topic_dir))
+    batch = activity.user_sessions(visits(messages)).select("id_user", "session_start", "session_end", "visits")
+    assert rows(streamed.drop("complete")) == rows(batch)
+    now = messages.agg(F.max("broker_time")).first()[0]
+    closed = rows(batch.where(F.col("session_end") < F.lit(now) - F.expr("INTERVAL 30 MINUTES")))
+    assert closed and rows(streamed.where("complete").drop("complete")) == closed
 
 
 def test_serving_job_in_many_batches(spark, sf001, tmp_path):
