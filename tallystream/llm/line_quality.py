@@ -32,6 +32,10 @@ def _is_prose(line: Column) -> Column:
     return ~menu & line.rlike(r"\p{L}") & (12 * symbols < F.length(line)) & ~furniture
 
 
+def _has_word(line: Column) -> Column:
+    return line.rlike(ASCII_SPACE.replace("[", "[^"))
+
+
 def _repeated_words(hashes: Column) -> Column:
     """Sorted ``(hash, place)`` of all windows -> places of windows that occur
     twice or more, in order. Equal windows are neighbours."""
@@ -56,13 +60,12 @@ def measure(docs: DataFrame, kept_share: float = 0.5) -> DataFrame:
     length (times its logarithm), and repeated rows are judged alike.
     """
     text = F.col("text")
-    has_word = lambda line: line.rlike(ASCII_SPACE.replace("[", "[^"))
     words = F.array_remove(F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " "), "")
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id",
         words.alias("words"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"),
-        F.filter(F.split("text", "\n"), has_word).alias("lines"),
+        F.filter(F.split("text", "\n"), _has_word).alias("lines"),
     )
     codes = F.col("_codes")
     window = lambda w, i: F.xxhash64(w, *[F.get(codes, i + k) for k in range(1, WINDOW)])
@@ -98,3 +101,16 @@ def measure(docs: DataFrame, kept_share: float = 0.5) -> DataFrame:
         failed.alias("base_failed"),
         (~failed & (F.col("prose_share") >= kept_share)).alias("kept"),
     )
+
+
+def clean(docs: DataFrame, kept_share: float = 0.5) -> DataFrame:
+    """The documents that ``measure`` keeps, with only the lines that pass the
+    line rules in their text; other columns are unchanged.
+
+    Blank lines stay, so that paragraphs stay apart. Each row is judged and
+    cleaned by itself, also when ids repeat.
+    """
+    whole = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    kept = measure(whole, kept_share).where("kept")
+    lines = F.filter(F.split(F.col("doc_id")["text"], "\n"), lambda line: ~_has_word(line) | _is_prose(line))
+    return kept.select(*[(F.array_join(lines, "\n") if c == "text" else F.col("doc_id")[c]).alias(c) for c in docs.columns])

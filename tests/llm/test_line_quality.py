@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from odd_rows import ODD_TEXTS, documents, prose
-from tallystream.llm.line_quality import measure
+from tallystream.llm.line_quality import clean, measure
 
 
 def _expected(text):
@@ -41,3 +41,12 @@ def test_lines_of_menus_and_boilerplate_go_first(spark):
     texts = [clean, clean + "\nhome | news | about", menu + "\nWe use cookies on this site to serve you better.", "Ta%%% ri### mo$$$ len*** sha&&& ku%%% pel### dor$$$ vi*** on&&& ta%%%"]
     assert [r.kept for r in measure(documents(spark, texts)).orderBy("doc_id").collect()] == [True, True, False, False]
     assert measure(documents(spark, [])).count() == 0
+
+
+def test_cleaned_text_is_without_its_menus(spark):
+    first, second = prose(random.Random(4), 60), prose(random.Random(5), 60)
+    page = f"home | news | about\n{first}\n\n{second}\nWe use cookies on this site."
+    docs = documents(spark, [page, "login | register", None])
+    cleaned = clean(docs.unionByName(docs))
+    assert cleaned.columns == docs.columns
+    assert [(r.doc_id, r.text, r.size) for r in cleaned.collect()] == [(0, f"{first}\n\n{second}", 1)] * 2
