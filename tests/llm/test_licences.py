@@ -31,6 +31,48 @@ def test_sentences_and_rules(spark):
     assert _found(spark, texts) == expected
 
 
+def test_notices_name_their_licence(spark):
+    gnu = "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version."
+    notices = {
+        "This project is licensed under the MIT License.": "MIT",
+        "This file is licensed under the Apache License 2.0": "Apache-2.0",
+        "This software is released under the BSD 3-Clause License.": "BSD-3-Clause",
+        "SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0-only",
+        "License: GPLv3+": "GPL-3.0-or-later",
+        "License: All rights reserved.": "all rights reserved",
+        "This work is licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0": "EPL-2.0",
+        textwrap.fill(gnu.format("program", "General Public License", "2"), 70): "GPL-2.0-or-later",
+        textwrap.fill(gnu.format("library", "Lesser General Public License", "2.1"), 70): "LGPL-2.1-or-later",
+        "This project is licensed under the terms of our contract.": None,
+    }
+    assert _found(spark, list(notices)) == [[x] if x else [] for x in notices.values()]
+
+
+def test_licence_texts(spark):
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"""
+    unlicense = """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software, either in source code form or as a compiled
+binary, for any purpose, commercial or non-commercial, and by any means."""
+    gpl = """                    GNU GENERAL PUBLIC LICENSE
+                       Version 2, June 1991
+
+    This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version."""
+    s = SENTENCES
+    names = s["bsd-names"].replace("the copyright holder", "the University")
+    bsd = "\n".join(textwrap.fill(x, 70) for x in (s["bsd-grant"], "1. " + s["bsd-source"], "2. " + s["bsd-binary"], "3. " + names))
+    assert _found(spark, [isc, unlicense, gpl, bsd]) == [["ISC"], ["Unlicense"], ["GPL-2.0-only"], ["BSD-3-Clause"]]
+
+
 def test_odd_rows(spark):
     assert _found(spark, ODD_TEXTS) == [[] for _ in ODD_TEXTS]
     assert _found(spark, []) == []
