@@ -24,7 +24,6 @@ from ..sources.storage import staged
 
 BUCKETS = 1 << 14  # hashed n-grams
 LONGEST = 3  # characters
-LANGUAGES = 200  # the most frequent ones are learned
 PER_LANGUAGE = 400  # sampled documents that the classifier is fitted on
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -111,18 +110,24 @@ def _calibrate(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(choices[int(np.argmin(loss))])
 
 
-def train(docs: DataFrame) -> Model:
+def train(docs: DataFrame, most_languages: int = 200) -> Model:
     """Fit a model on ``doc_id, text, lang``; rows without text or lang are
-    left out. The sample is the same on every run."""
+    left out. The sample is the same on every run.
+
+    All languages are learned. The sample and the weights on the driver grow
+    with their number, so more than ``most_languages`` raise a ``ValueError``.
+    """
     known = docs.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
+    found = known.select("lang").distinct().count()
+    if found > most_languages:
+        raise ValueError(f"{found} languages to learn, more than most_languages={most_languages}")
     seen = known.select("text").mapInArrow(_document_frequencies, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
     frequency = np.zeros(BUCKETS + 1, "i8")
     for bucket, n in seen.collect():  # one row per bucket
         frequency[bucket] = n
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
 
-    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).select("lang")
-    drawn = top_k_per_group(known.select("doc_id", "lang").join(common, "lang"), ["lang"], [F.xxhash64("doc_id"), F.col("doc_id")], PER_LANGUAGE)
+    drawn = top_k_per_group(known.select("doc_id", "lang"), ["lang"], [F.xxhash64("doc_id"), F.col("doc_id")], PER_LANGUAGE)
     drawn = staged(drawn.select("doc_id").distinct(), "language-sample")
     schema = f"doc_id {known.schema['doc_id'].dataType.simpleString()}, lang string, places binary, counts binary"
     rows = known.join(drawn, "doc_id", "left_semi").mapInArrow(_sparse_counts, schema).collect()  # bounded by the sample

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from odd_rows import ODD_TEXTS, documents
 from tallystream.llm.language import drop_unknown_language, identify, train
 
@@ -38,3 +40,10 @@ def test_nothing_to_learn_from(spark):
     assert identify(documents(spark, []), train(docs)).count() == 0
     kept = {r.text for r in drop_unknown_language(docs, train(docs)).collect()}
     assert kept == {t for t in ODD_TEXTS if t and any(c.isalpha() for c in t)}
+
+
+def test_no_language_is_left_out_silently(spark):
+    docs = documents(spark, ["ta ri mo", "sch ung", "que los"], langs=["aa", "bb", "cc"])
+    assert train(docs, most_languages=3).languages == ["aa", "bb", "cc"]
+    with pytest.raises(ValueError, match="3 languages"):
+        train(docs, most_languages=2)
