@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..config import fresh_dir
 from ..sources.tables import read_table
-from . import byte_pairs, curriculum, exact_dedup, language, licences, line_quality, near_dedup, repeated_passages as passages, url_policy, warc
+from . import byte_pairs, curriculum, exact_dedup, language, lexical_search, licences, line_quality, near_dedup, repeated_passages as passages, url_policy, warc
 
 
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:
@@ -84,3 +84,8 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of every document a weighted mix of sources takes, and
     when in training."""
     return curriculum.plan_mix(read_table(spark, tables, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that are closest in wording to each benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
