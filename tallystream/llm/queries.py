@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..config import fresh_dir
 from ..sources.tables import read_table
-from . import byte_pairs, curriculum, exact_dedup, language, lexical_search, licences, line_quality, near_dedup, repeated_passages as passages, url_policy, warc
+from . import byte_pairs, curriculum, exact_dedup, language, lexical_search, licences, line_quality, near_dedup, preference_quality, repeated_passages as passages, url_policy, warc
 
 
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,3 +89,12 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
     """The ten documents that are closest in wording to each benchmark item."""
     return lexical_search.rank_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def preferred_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A quality score for every document, by a model that never saw the labels
+    of a fifth of them: ``held_out`` marks the rows on which it can be measured."""
+    docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = preference_quality.train(docs, labels.where(~held_out))
+    return preference_quality.judge(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
