@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators.ranking import global_running_sum
 from ..sources.storage import staged
 from .exact_dedup import ASCII_SPACE
+from .repeated_rows import take_once, text_key
 
 WORD = ASCII_SPACE.replace("[", "[^")
 # Weight at the start and at the end of training; their means are 5, 2 and 1.
@@ -71,28 +72,20 @@ def _position(done: Column) -> Column:
     return F.when(need <= 0, 0.0).otherwise(2 * need / (a + F.sqrt(a * a + 2 * (b - a) * need)))
 
 
-def plan_mix(docs: DataFrame, seed: int = 7) -> DataFrame:
-    """One row per document, sorted by position: ``doc_id, source, size,
-    source_size, target, taken, position, next_position``.
-
-    ``taken`` counts words, repeats included. A source is read from its first
-    document on, twice at most, until its target is reached; the last document
-    may be taken in part. ``position`` and ``next_position`` are the times of
-    the first and second reading, null where there is none. A null text has
-    size 0 and takes no words. Null sources form one source. Ids should be
-    unique; repeated rows are mixed as separate documents.
-    """
+def _planned(docs: DataFrame, seed: int) -> DataFrame:
+    """The rows of :func:`plan_mix`, not sorted, with a ``key`` that tells apart
+    texts that share an id."""
     size = F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(WORD)).cast("bigint")
-    sizes = staged(docs.select("doc_id", "source", size.alias("size")), "document-sizes")
+    sizes = staged(docs.select("doc_id", "source", size.alias("size"), text_key().alias("key")), "document-sizes")
     targets = staged(source_targets(sizes), "source-targets")
-    order = [F.asc_nulls_last("source"), F.col("_random"), F.col("doc_id")]
+    order = [F.asc_nulls_last("source"), F.col("_random"), F.col("doc_id"), F.col("key")]
     placed = global_running_sum(sizes.withColumn("_random", F.xxhash64("doc_id", F.lit(seed))), order, "size", "_end")
     begin = F.col("_end") - F.col("size") - F.col("source_begin")
     goal = F.round("target").cast("bigint")
     part = lambda start: F.greatest(F.lit(0), F.least(goal - start, F.col("size")))
     time = lambda start: F.when((F.col("size") > 0) & (start < goal), _position(start / F.col("target")))
     same_source = placed["source"].eqNullSafe(targets["source"])
-    mixed = placed.join(targets, same_source).select(
+    return placed.join(targets, same_source).select(
         "doc_id",
         placed["source"],
         "size",
@@ -101,8 +94,22 @@ def plan_mix(docs: DataFrame, seed: int = 7) -> DataFrame:
         (part(begin) + part(begin + F.col("source_size"))).alias("taken"),
         time(begin).alias("position"),
         time(begin + F.col("source_size")).alias("next_position"),
+        "key",
     )
-    return mixed.orderBy(F.asc_nulls_last("position"), "doc_id")
+
+
+def plan_mix(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """One row per document, sorted by position: ``doc_id, source, size,
+    source_size, target, taken, position, next_position``.
+
+    ``taken`` counts words, repeats included. A source is read from its first
+    document on, twice at most, until its target is reached; the last document
+    may be taken in part. ``position`` and ``next_position`` are the times of
+    the first and second reading, null where there is none. A null text has
+    size 0 and takes no words. Null sources form one source. Ids should be
+    unique; repeated rows are mixed as separate documents.
+    """
+    return _planned(docs, seed).drop("key").orderBy(F.asc_nulls_last("position"), "doc_id")
 
 
 def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
@@ -110,11 +117,28 @@ def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
 
     A document stands once for each reading. Only whole documents are given:
     the one that a source's target cuts is taken if at least half of it is due.
+    A row that was loaded several times counts as one document. Where one id
+    stands for several texts, each is a document of its own.
     """
-    plan = plan_mix(docs, seed)
+    docs = take_once(docs)
     copies = F.round(F.col("taken") / F.col("size"))
-    times = plan.where(F.col("size") > 0).select(
-        "doc_id", F.explode(F.slice(F.array("position", "next_position"), F.lit(1), copies.cast("int"))).alias("_position")
-    )
-    ready = staged(times, "mix-positions")
-    return docs.join(ready, "doc_id").orderBy("_position", "doc_id").select(*docs.columns)
+    due = F.explode(F.slice(F.array("position", "next_position"), F.lit(1), copies.cast("int")))
+    times = staged(_planned(docs, seed).where("size > 0").select(F.col("doc_id").alias("id"), "key", due.alias("time")), "mix-positions")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), text_key().alias("key"))
+    timed = rows.join(times, rows["id"].eqNullSafe(times["id"]) & (rows["key"] == times["key"])).select("doc", "time", times["id"])
+    return timed.orderBy("time", "id").select("doc.*")
+
+
+def stored_order(docs: DataFrame) -> DataFrame:
+    """Rows ``doc, position`` of documents that were written in order as Parquet
+    and read back: each document as a struct, with its place from 0 on.
+
+    Parquet keeps the order of rows within a file, and Spark numbers the files of
+    a sorted table in order. So a place is known from the rows in the files
+    before, and nothing is moved.
+    """
+    file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), file.alias("file"), F.col("_metadata.row_index").alias("row"))
+    sizes = rows.groupBy("file").agg(F.count(F.lit(1)).alias("n"))  # one row per file
+    before = F.coalesce(F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return rows.join(sizes.select("file", before.alias("before")), "file").select("doc", (F.col("before") + F.col("row")).alias("position"))

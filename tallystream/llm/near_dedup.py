@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ..operators.coview import connected_components
 from ..sources.storage import staged
 from .hashing import RangeHashes, mix, text_blocks
+from .repeated_rows import take_once
 
 SHINGLE = 5
 PERCENT = 75
@@ -251,6 +252,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies, columns unchanged."""
-    gone = staged(near_copies(docs).where("NOT kept").select("doc_id"), "near-copies")
+    """One document of each group of near copies, columns unchanged.
+
+    A row that was loaded several times counts once. Where one id stands for
+    several texts, the groups of those texts cannot be told apart, so all of them
+    stay.
+    """
+    docs = take_once(docs)
+    judged = near_copies(docs).groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("texts"))
+    gone = staged(judged.where("NOT kept AND texts = 1").select("doc_id"), "near-copies")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
