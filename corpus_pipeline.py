@@ -33,15 +33,17 @@ def near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents in training order, by the weights of their sources; some
-    stand twice."""
+    stand twice. The next stage reads their positions from the written files."""
     return curriculum.mix(docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token ids of each document, little-endian in four bytes each."""
+    """Token ids of each document, little-endian in four bytes each, with its
+    position in training: 0 is read first."""
     definition = byte_pairs.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    ids = byte_pairs.encode_texts(docs, definition)
-    return ids.select("doc_id", F.floor(F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids")
+    placed = curriculum.stored_order(docs).select(F.struct("doc.doc_id", "position").alias("doc_id"), "doc.text")
+    ids = byte_pairs.encode_texts(placed, definition)
+    return ids.select("doc_id.*", F.floor(F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids")
 
 
 STAGES = [

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import python_decoder as ref
@@ -180,7 +181,7 @@ def test_global_numbering_and_running_sum(spark):
     got = sorted((r.n, r.v, r.g) for r in numbered.collect())
     assert [n for n, _, _ in got] == list(range(1, 501))
     assert [(v, g) for _, v, g in got] == sorted((v, g) for g, v in data)
-    summed = ranking.global_running_sum(spark.createDataFrame([(i, i) for i in range(1, 301)], "k int, w int"), [F.col("k")], "w", "hi", 3)
+    summed = ranking.global_running_sum(spark.createDataFrame([(i, i) for i in range(1, 301)], "k int, w int"), [F.col("k")], "w", "hi")
     assert all(r.hi == r.k * (r.k + 1) // 2 for r in summed.collect())
     pos = ranking.position_in_group(df.distinct(), ["g"], ["v"], "p")
     for g in range(7):
@@ -188,6 +189,15 @@ def test_global_numbering_and_running_sum(spark):
         assert sorted(r.p for r in pos.where(F.col("g") == g).collect()) == list(range(len(vs)))
 
 
+def test_running_sum_over_many_rows(spark):
+    """Ranges of very different sizes: a third of the rows share one value."""
+    many = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) as k", "id", "id % 5 as w")
+    summed = ranking.global_running_sum(many, [F.col("k"), F.col("id")], "w", "total")
+    in_order = summed.withColumn("before", F.lag("total", 1, 0).over(Window.orderBy("k", "id")))
+    assert in_order.where("total <> before + w").count() == 0
+    assert summed.agg(F.max("total")).first()[0] == 600_000
+
+
 def test_draws_do_not_depend_on_partitioning(spark, sf001):
     visitors = spark.read.parquet(f"{sf001}/visitors.parquet")
     a = sorted(tuple(r) for r in sampling.uniform_with_replacement(visitors, "id_user", 1000).collect())
