@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.coview import connected_components
 from ..sources.storage import staged
+from .components import components
 from .hashing import RangeHashes, mix, text_blocks
 from .repeated_rows import take_once
 
@@ -69,9 +69,9 @@ def super_min_hash(items: np.ndarray, size: int) -> np.ndarray:
     values, so the steps end as soon as every place holds a smaller one.
     """
     least = np.full(size, np.iinfo("u8").max, "u8")
-    order = None
+    order, jumps = None, np.arange(1, size + 1, dtype="u8") * _STEP
     for step in range(size):
-        draw = mix(items + np.uint64(step + 1) * _STEP)
+        draw = mix(items + jumps[step])
         choice = step + ((draw >> np.uint64(20)) % np.uint64(size - step)).astype("i8")
         if step == 0:
             place, first = choice, choice
@@ -137,7 +137,7 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _groups(links: DataFrame) -> DataFrame:
     """``doc_id, component`` for every linked document."""
     forest = staged(links.mapInArrow(_forest, "a bigint, b bigint"), "near-copy-forest")
-    return staged(connected_components(forest, "a", "b"), "near-copy-groups").toDF("doc_id", "component")
+    return staged(components(forest, "a", "b"), "near-copy-groups").toDF("doc_id", "component")
 
 
 def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

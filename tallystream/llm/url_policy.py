@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.coview import connected_components
 from ..sources.storage import staged
+from .components import components
 
 
 class Rule(NamedTuple):
@@ -34,8 +34,11 @@ DEFAULT_RULES = (
     Rule("block", "net", "/fr/"),
 )
 
-CANONICAL_TAG = r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
-REFRESH_TAG = r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
+# Whole tags end at the next angle bracket. The patterns never go back over what
+# they have read, so a page takes time in proportion to its length.
+LINKING_TAG = r"(?i)<(?:link|meta)\b[^<>]*+>"
+CANONICAL = r"(?i)\brel\s*+=\s*+[\"']?canonical\b"
+REFRESH = r"(?i)\bhttp-equiv\s*+=\s*+[\"']?refresh\b"
 
 
 def host_of(url: Column) -> Column:
@@ -68,11 +71,13 @@ def _best_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 def page_links(pages: DataFrame) -> DataFrame:
     """``address, target``: canonical links and page redirects in the html.
-    Relative targets are resolved against the page's own url."""
-    tag = lambda pattern, value: F.regexp_extract(F.regexp_extract("html", pattern, 0), value, 1)
-    canonical = tag(CANONICAL_TAG, r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)")
-    redirect = tag(REFRESH_TAG, r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)")
-    links = pages.select("url", F.explode(F.array(canonical, redirect)).alias("to")).where(F.length("to") > 0)
+    Relative targets are resolved against the page's own url. Of several tags of
+    a kind, the first one counts."""
+    tags = pages.select("url", F.regexp_extract_all("html", F.lit(LINKING_TAG), F.lit(0)).alias("tags"))
+    value = lambda kind, name: F.regexp_extract(F.get(F.filter("tags", lambda t: t.rlike(kind)), F.lit(0)), name, 1)
+    canonical = value(CANONICAL, r"(?i)\bhref\s*+=\s*+[\"']?([^\"'\s>]++)")
+    redirect = value(REFRESH, r"(?i)\burl\s*+=\s*+[\"']?([^\"'\s>]++)")
+    links = tags.select("url", F.explode(F.array(canonical, redirect)).alias("to")).where(F.length("to") > 0)
     to, host = F.col("to"), host_of(F.col("url"))
     folder = F.regexp_replace(path_of(F.col("url")), r"[^/]*$", "")
     full = (
@@ -95,7 +100,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, redirec
     edges = page_links(pages)
     if redirects is not None:
         edges = edges.unionByName(redirects.select("address", "target"))
-    aliases = staged(connected_components(staged(edges.distinct(), "page-links"), "address", "target"), "page-aliases")
+    aliases = staged(components(edges, "address", "target"), "page-aliases")
 
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     judged = (

@@ -18,6 +18,8 @@ from ..sources.storage import staged
 
 MARK = "WARC/1.0\r\n"
 BREAK = "\r\n\r\n"
+# Says that a revisited page had the same payload.
+PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
 def payload_digest(payload: Column) -> Column:
@@ -55,6 +57,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", url),
         line("WARC-Refers-To", name(F.col("original"))),
+        line("WARC-Profile", F.when(~new, PROFILE)),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), payload_digest(html))),
         line("X-Payload-Length", F.octet_length(html).cast("string")),
         line("Content-Length", F.when(new, F.octet_length(html)).otherwise(0).cast("string")),
@@ -67,8 +70,8 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """What follows each mark, with its file, split and order. A scan always
-    numbers the rows of the same files alike."""
+    """What follows each mark, with its file, split and order. Splits and order
+    may differ from one scan to the next, so they only hold within one."""
     return spark.read.option("lineSep", MARK).text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -125,8 +128,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     record_type, refers_to``.
 
     Length and digest are computed from a response's payload; a revisit has
-    those of the page it refers to. Archives are uncompressed and may be of any
-    size. A file that does not begin with a record has none. A record cut off
+    those of the page it refers to. Archives are uncompressed, of version 1.0 and
+    of any size. Records that :func:`write_archive` did not write are read too, but
+    have no ``page_id`` unless their id has the form ``<urn:page:number>``. A file that does not begin with a record has none. A record cut off
     by the end of its file counts with the bytes that are there.
     """
     page = lambda field: _number(F.regexp_extract(_field(field), r"<urn:page:(-?\d+)>", 1))
@@ -139,6 +143,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             "split",
             "piece",
             F.octet_length("bytes").cast("bigint").alias("size"),
+            F.sha2("bytes", 256).alias("content"),
             (head + declared + len(BREAK)).alias("length"),
             declared.alias("declared"),
             page("WARC-Record-ID").alias("page_id"),
@@ -178,7 +183,8 @@ def _joined_payloads(pieces: DataFrame, chains: DataFrame) -> DataFrame:
     """``file, at, whole_bytes, whole_digest`` of records in several pieces.
 
     A piece belongs to the last real record at or before it. That is found
-    within each split first, then from the splits before it.
+    within each split first, then from the splits before it. Its bytes are read
+    again and found by their digest, whatever the splits are by then.
     """
     here = Window.partitionBy("file", "split").orderBy("piece")
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
@@ -186,8 +192,10 @@ def _joined_payloads(pieces: DataFrame, chains: DataFrame) -> DataFrame:
     splits = chains.groupBy("file", "split").agg(F.max(start).alias("_last")).select("file", "split", F.max("_last").over(earlier).alias("_carried"))
     owned = chains.withColumn("_own", F.max(start).over(here)).join(splits, ["file", "split"]).withColumn("owner", F.coalesce("_own", "_carried"))
     open_records = chains.where("real AND length > size").select("file", F.col("at").alias("owner"), (F.col("length") - F.col("declared") - len(BREAK)).alias("head"), "declared")
-    parts = staged(owned.select("file", "split", "piece", "at", "owner").join(open_records, ["file", "owner"]), "archive-parts")
-    found = pieces.select("file", "split", "piece", "bytes").join(parts, ["file", "split", "piece"])
+    parts = staged(owned.select("file", "content", "at", "owner").join(open_records, ["file", "owner"]), "archive-parts")
+    again = pieces.select(F.sha2("bytes", 256).alias("content"), "bytes")
+    again = again.join(parts.select("content").distinct(), "content", "left_semi").groupBy("content").agg(F.first("bytes").alias("bytes"))
+    found = parts.join(again, "content")
     ordered = F.sort_array(F.collect_list(F.struct("at", "bytes")))
     joined = found.groupBy("file", "owner", "head", "declared").agg(ordered.alias("parts"))
     mark = F.lit(MARK).cast("binary")

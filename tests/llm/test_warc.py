@@ -50,6 +50,22 @@ def test_round_trip_with_marks_inside_payloads(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", split)
 
 
+def test_splits_may_change_between_reads(spark, tmp_path):
+    """As when executors are lost: the second read of the files is planned anew."""
+    pages = _pages()
+    write_archive(spark.createDataFrame(pages, SCHEMA).coalesce(1), str(tmp_path / "a"))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for first, second in (("2000", "9000"), ("1g", "1500")):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", first)
+            records = read_archive(spark, str(tmp_path / "a"))
+            spark.conf.set("spark.sql.files.maxPartitionBytes", second)
+            found = {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in records.collect()}
+            assert found == _expected(pages, 0)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
 def test_no_rows(spark, tmp_path):
     write_archive(spark.createDataFrame([], SCHEMA), str(tmp_path / "a"))
     assert _read(spark, str(tmp_path / "a")) == {}
