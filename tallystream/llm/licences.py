@@ -3,7 +3,8 @@
 Each sentence of a text is normalised and looked up among known licence
 sentences. Any other sentence that states a licence, such as "This project is
 licensed under the MIT License", is cut down to the licence's name and looked up
-by that; its identifier is the licence itself. What is left of a text is a short sequence of identifiers, and
+by that; its identifier is the licence itself. An expression such as "MIT OR
+Apache-2.0" gives one identifier for each licence. What is left of a text is a short sequence of identifiers, and
 ordered rules say which licences a sequence means. A rule uses up the
 identifiers it matches, so a licence is not also reported as a more general one
 that it contains.
@@ -48,6 +49,10 @@ SENTENCES = {
     "unlicense-text": "This is free and unencumbered software released into the public domain.",
     "cc0-text": 'The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights (defined below) upon the creator and subsequent owner(s) (each and all, an "owner") of an original work of authorship and/or a database (each, a "Work").',
     "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "bsl-grant": 'Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:',
+    "artistic-2-text": "This license establishes the terms under which a given free software Package may be copied, modified, distributed, and/or redistributed.",
+    "mpl-1.1-notice": 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in compliance with the License.',
+    "gfdl-1.3-text": "GNU Free Documentation License Version 1.3, 3 November 2008",
 }
 # Names of licences in notices, without the words that _NAME_FILLER takes out.
 _GNU = {"gpl": "GPL", "general public": "GPL", "lgpl": "LGPL", "lesser general public": "LGPL", "library general public": "LGPL", "agpl": "AGPL", "affero general public": "AGPL"}
@@ -82,6 +87,12 @@ NAMES = {
     for short, long in _CC.items()
     for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
 }
+# How the texts of the Creative Commons 4.0 licences begin, by licence.
+CC_TEXTS = {
+    f"CC-{short.upper().replace(' ', '-')}-4.0": "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions"
+    f' of this Creative Commons {long} 4.0 International Public License ("Public License").'
+    for short, long in _CC.items()
+}
 # Rules in the order in which they apply: licence (SPDX name) and the
 # identifiers that must follow each other.
 RULES = (
@@ -119,6 +130,10 @@ RULES = (
     ("Unlicense", ("unlicense-text",)),
     ("CC0-1.0", ("cc0-text",)),
     ("Zlib", ("zlib-grant",)),
+    ("BSL-1.0", ("bsl-grant",)),
+    ("Artistic-2.0", ("artistic-2-text",)),
+    ("MPL-1.1", ("mpl-1.1-notice",)),
+    ("GFDL-1.3-only", ("gfdl-1.3-text",)),
     *((name, (name,)) for name in NAMES),
     ("all rights reserved", ("rights-reserved",)),
 )
@@ -127,7 +142,7 @@ _SENTENCE_END = r"(?<=[.:!?])(?<!(?:^|\n)[ \t#*]{0,8}(?i:licen[cs]e):)(?<!(?i:li
 # How a notice begins, in normal form, up to the name of the licence.
 _NOTICE = (
     r"^(?:(?:(?:this|the) (?:\w+ ){1,6}?(?:is|are) |all (?:\w+ ){1,4}?(?:is|are) )?(?:made )?(?:free software )?"
-    r"(?:licen[cs]ed|released|distributed|available|published|provided|you can redistribute it and or modify it)"
+    r"(?:(?:dual|multi|triple)? ?licen[cs]ed|released|distributed|available|published|provided|you can redistribute it and or modify it)"
     r" under (?:the )?(?:terms of )?(?:the )?|spdx licen[cs]e identifier |licen[cs]e (?=\w))"
 )
 # The clause of the BSD-3-Clause licence names the holder in its own way each time.
@@ -137,6 +152,9 @@ _NAME_FILLER = (
     r"|v(?=\d)|(?<=\d) 0\b"
 )
 
+_JOINED = r"\b(?:or|and)\b(?! +later\b)"  # between the names of an expression
+_COMMENT_MARK = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|--+|;+|<!--)[ \t]?"
+
 
 def _normal(text: Column) -> Column:
     """Lower-case letters and digits, one space between words."""
@@ -144,18 +162,30 @@ def _normal(text: Column) -> Column:
 
 
 def _identifiers(text: Column, sentences: dict[str, str]) -> Column:
-    """Identifiers of the known sentences of a text, in order, between commas.
+    """Identifiers of the known sentences of a text, in order.
 
     A sentence ends at a line end, or at a stop or colon before a capital; so
-    "v. 2.0" does not end one. Unknown sentences are left out."""
-    known = F.create_map(*[x for name, wording in sentences.items() for x in (_normal(F.lit(wording)), F.lit(name))])
+    "v. 2.0" does not end one. Unknown sentences are left out, and so are
+    expressions in which a name is unknown."""
+    wordings = [(_normal(F.lit(wording)), F.array(F.lit(name))) for name, wording in (sentences | CC_TEXTS).items()]
+    known = F.create_map(*[x for pair in wordings for x in pair])
     names = F.create_map(*[F.lit(x) for name, forms in NAMES.items() for form in forms for x in (form, name)])
     text = F.replace(text, F.lit("+"), F.lit(" or later"))
     lines = F.split(_normal(F.regexp_replace(text, _SENTENCE_END, "\n")), r" ?\n ?")
-    plain = F.filter(lines, lambda s: s.isin(*[_normal(F.lit(w)) for w in sentences.values()]) | s.rlike(_NOTICE) | s.rlike(_BSD_NAMES))
-    name = lambda s: F.trim(F.regexp_replace(F.regexp_replace(F.regexp_replace(s, _NOTICE, ""), _NAME_FILLER, " "), " +", " "))
-    found = F.transform(plain, lambda s: F.coalesce(F.try_element_at(known, s), F.try_element_at(known, F.regexp_replace(s, "^licen[cs]e ", "")), F.try_element_at(names, name(s)), F.when(s.rlike(_BSD_NAMES), "bsd-names")))
-    return F.filter(found, lambda s: s.isNotNull())
+    plain = F.filter(lines, lambda s: s.isin(*[wording for wording, _ in wordings]) | s.rlike(_NOTICE) | s.rlike(_BSD_NAMES))
+    bare = lambda s: F.regexp_replace(F.regexp_replace(s, _NOTICE, ""), _NAME_FILLER, " ")
+    name = lambda s: F.try_element_at(names, F.trim(F.regexp_replace(s, " +", " ")))
+    expression = lambda s: F.transform(F.split(bare(s), _JOINED), name)
+    found = F.transform(
+        plain,
+        lambda s: F.coalesce(
+            F.try_element_at(known, s),
+            F.try_element_at(known, F.regexp_replace(s, "^licen[cs]e ", "")),
+            F.when(s.rlike(_BSD_NAMES), F.array(F.lit("bsd-names"))),
+            expression(s),
+        ),
+    )
+    return F.flatten(F.filter(found, lambda ids: ~F.exists(ids, lambda i: i.isNull())))
 
 
 def _licences(identifiers: Column, rules) -> Column:
@@ -178,15 +208,23 @@ def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules=
 
     A text is read twice, once with its line breaks as sentence ends and once
     with single line breaks as spaces, so that wrapped licence texts and
-    notices on a line of their own are both found. List items stay apart. ``sentence_ids`` are those of
-    the reading that recognises more. Both lists are empty for a null text and
-    for one without a known sentence. Repeated rows give repeated results.
+    notices on a line of their own are both found. List items stay apart. Where
+    lines begin with comment marks, as in source code, it is also read without
+    them. ``sentence_ids`` are those of the reading that recognises most. Both
+    lists are empty for a null text and for one without a known sentence. Repeated
+    rows give repeated results.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    unwrapped = F.regexp_replace(text, r"(?<!\n)\r?\n(?!\r?\n|[ \t]*(?:\d+\.|[*-])[ \t])", " ")
-    read = docs.select("doc_id", _identifiers(text, sentences).alias("_lines"), _identifiers(unwrapped, sentences).alias("_flow"))
-    more = F.when(F.size("_flow") > F.size("_lines"), F.col("_flow")).otherwise(F.col("_lines"))
-    read = read.select("doc_id", more.alias("sentence_ids"))
+    joined = lambda t: F.regexp_replace(t, r"(?<!\n)\r?\n(?!\r?\n|[ \t]*(?:\d+\.|[*-])[ \t])", " ")
+    bare = joined(F.regexp_replace(text, _COMMENT_MARK, ""))
+    readings = {
+        "_lines": _identifiers(text, sentences),
+        "_flow": _identifiers(joined(text), sentences),
+        "_bare": F.when(text.rlike(_COMMENT_MARK), _identifiers(bare, sentences)).otherwise(F.array().cast("array<string>")),
+    }
+    read = docs.select("doc_id", *[ids.alias(name) for name, ids in readings.items()])
+    most = F.greatest(*[F.size(name) for name in readings])
+    read = read.select("doc_id", F.coalesce(*[F.when(F.size(name) == most, F.col(name)) for name in readings]).alias("sentence_ids"))
     commas = F.concat(F.lit(","), F.array_join("sentence_ids", ",,"), F.lit(","))
     joined = [(name, (",,".join(ids),)) for name, ids in rules]
     found = F.when(F.size("sentence_ids") > 0, _licences(commas, joined)).otherwise(F.array().cast("array<string>"))

@@ -73,6 +73,36 @@ binary, for any purpose, commercial or non-commercial, and by any means."""
     assert _found(spark, [isc, unlicense, gpl, bsd]) == [["ISC"], ["Unlicense"], ["GPL-2.0-only"], ["BSD-3-Clause"]]
 
 
+def test_licences_in_comments(spark):
+    """The same notices in plain text and behind the comment marks of source code."""
+    s = SENTENCES
+    notices = {
+        "MIT": s["mit-grant"] + "\n\n" + s["mit-condition"],
+        "Apache-2.0": s["apache-2-header"] + "\n" + s["apache-copy"],
+        "GPL-3.0-or-later": s["gpl-grant"],
+        "BSD-3-Clause": "\n".join(s[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
+    }
+    wrapped = {name: "\n".join(line for part in text.split("\n") for line in (textwrap.wrap(part, 66) or [""])) for name, text in notices.items()}
+    marked = [(name, "\n".join((mark + line).rstrip() for line in text.split("\n"))) for mark in ("", " * ", "// ", "# ", "-- ", ";; ") for name, text in wrapped.items()]
+    marked += [(name, "/*\n" + "\n".join(f" * {line}" for line in text.split("\n")) + "\n */\nint main() {}") for name, text in wrapped.items()]
+    assert _found(spark, [text for _, text in marked]) == [[name] for name, _ in marked]
+
+
+def test_expressions_name_every_licence(spark):
+    expressions = {
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        'license = "MIT OR Apache-2.0"': ["Apache-2.0", "MIT"],
+        "This project is dual-licensed under the MIT License and the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: GPL-2.0-or-later AND BSD-3-Clause": ["BSD-3-Clause", "GPL-2.0-or-later"],
+        "Licensed under the MIT License and the rules of our house.": [],
+    }
+    assert [sorted(found) for found in _found(spark, list(expressions))] == list(expressions.values())
+    text = """By exercising the Licensed Rights (defined below), You accept and agree to be bound by
+the terms and conditions of this Creative Commons Attribution-ShareAlike 4.0 International Public
+License ("Public License"). To the extent this Public License may be interpreted as a contract, You"""
+    assert _found(spark, [text, text.replace("-ShareAlike", "")]) == [["CC-BY-SA-4.0"], ["CC-BY-4.0"]]
+
+
 def test_odd_rows(spark):
     assert _found(spark, ODD_TEXTS) == [[] for _ in ODD_TEXTS]
     assert _found(spark, []) == []
