@@ -14,21 +14,35 @@ from .exact_dedup import ASCII_SPACE
 
 WINDOW = 5
 # Phrases of page furniture: consent notices, account links, legal footers.
-BOILERPLATE = (
-    r"(?i)\b(cookies?|privacy policy|terms of (use|service)|all rights reserved|javascript"
-    r"|sign (in|up)|log ?in|subscribe|newsletter|skip to content|read more|click here)\b"
-)
-FURNITURE_CHARS = 240  # a longer line is prose that mentions the phrase
+PHRASES = {
+    "en": r"we use cookies(?: to)?|uses cookies(?: to)?|use of cookies|by continuing to (?:use|browse)|accept (?:all )?cookies|cookie (?:policy|settings|preferences)"
+    r"|privacy policy|terms of (?:use|service)|all rights reserved|enable javascript|javascript is (?:disabled|required)|sign (?:in|up)|log ?in"
+    r"|subscribe(?: now| to (?:our|the) newsletter)|skip to (?:main )?content|read more|click here|back to top",
+    "fr": r"utilisons des cookies(?: pour)?|utilise des cookies(?: pour)?|accepter (?:tous )?les cookies|tout accepter|politique de confidentialité|mentions légales"
+    r"|conditions (?:générales )?d['’]utilisation|tous droits réservés|se connecter|s['’]inscrire|mot de passe oublié|s['’]abonner|lire la suite|cliquez ici"
+    r"|activer javascript|aller au contenu|haut de page",
+    "de": r"verwenden cookies(?:, um)?|verwendet cookies(?:, um)?|nutzt cookies(?:, um)?|cookies (?:akzeptieren|zulassen)|datenschutzerklärung|impressum|nutzungsbedingungen"
+    r"|alle rechte vorbehalten|anmelden|einloggen|registrieren|passwort vergessen|newsletter abonnieren|weiterlesen|mehr lesen|hier klicken"
+    r"|javascript aktivieren|zum inhalt springen|nach oben",
+    "es": r"utilizamos cookies(?: para)?|utiliza cookies(?: para)?|aceptar (?:todas las )?cookies|política de (?:privacidad|cookies)|aviso legal|términos (?:de uso|y condiciones)"
+    r"|todos los derechos reservados|iniciar sesión|registrarse|regístrate|contraseña olvidada|suscríbete|leer más|haz clic aquí|activar javascript|ir al contenido",
+}
+FURNITURE = rf"(?iu)(?<!\p{{L}})(?:{'|'.join(PHRASES.values())})(?!\p{{L}})"
+FIVE_WORDS = r"^\s*+(?:\S++\s++){4}\S"
+END_OF_SENTENCE = r"[.!?…:;][\"'”»)]{0,3}\s*+$"
 
 
 def _is_prose(line: Column) -> Column:
     """The line rules. Navigation: entries between bars or arrows. Punctuation:
-    a twelfth of the line or more is symbols, or it has no letter. Boilerplate:
-    a short line with a phrase of page furniture."""
+    a twelfth of the line or more is symbols or doubled exclamation marks, or it
+    has no letter. Boilerplate: phrases of page furniture make up a quarter of the
+    line, or stand in a line that is no sentence."""
     bars = line.contains("|") | line.contains("»") | line.contains("›")
     menu = bars & line.rlike(r"[|»›].*[|»›]|^[^|]{1,60}\|[^|]{1,60}$")
-    symbols = F.length(F.regexp_replace(line, r"[^#*$%&<>{}=\\~^]+", ""))
-    furniture = (F.length(line) < FURNITURE_CHARS) & line.rlike(BOILERPLATE)
+    symbols = F.length(F.regexp_replace(line, r"[^#*$%&<>{}=\\~^]+", "")) + F.length(line) - F.length(F.regexp_replace(line, "!{2,}", ""))
+    rest = F.regexp_replace(line, FURNITURE, "")
+    phrases = F.length(line) - F.length(rest)
+    furniture = (phrases > 0) & ((4 * phrases >= F.length(F.trim(line))) | ~(line.rlike(FIVE_WORDS) & line.rlike(END_OF_SENTENCE)))
     return ~menu & line.rlike(r"\p{L}") & (12 * symbols < F.length(line)) & ~furniture
 
 

@@ -50,3 +50,34 @@ def test_cleaned_text_is_without_its_menus(spark):
     cleaned = clean(docs.unionByName(docs))
     assert cleaned.columns == docs.columns
     assert [(r.doc_id, r.text, r.size) for r in cleaned.collect()] == [(0, f"{first}\n\n{second}", 1)] * 2
+
+
+PROSE = [
+    "Cookies are best when they are still warm. Melt the butter, add the sugar and stir until it is smooth. Bake the cookies for ten minutes, then let them cool.",
+    "JavaScript is a language for web pages. It was written in ten days, and most browsers still run those first programs.",
+    "Their newsletter came every Friday, and we read it aloud at breakfast. When it ended, we had to subscribe to a paper.",
+    "The committee spent a whole afternoon on the privacy policy of the library before anyone spoke about the missing books.",
+    "Quand les cookies sortent du four, il faut attendre un peu. Ma tante les servait toujours avec du lait froid et des cerises.",
+    "Wer Cookies backen will, braucht Butter, Zucker und etwas Geduld. Der Teig ruht eine Stunde, dann kommt er in den Ofen.",
+    "Las cookies se hornean diez minutos y se comen frías. Mi abuela guardaba siempre una caja llena detrás de los libros.",
+]
+FURNITURE_LINES = [
+    "We use cookies to give you the best experience.", "Privacy policy", "Sign in", "© 2020 Example. All rights reserved.",
+    "Nous utilisons des cookies pour améliorer votre expérience.", "Mentions légales", "Se connecter",
+    "Wir verwenden Cookies, um Inhalte zu verbessern.", "Impressum", "Alle Cookies akzeptieren",
+    "Utilizamos cookies para mejorar su visita.", "Aviso legal", "Iniciar sesión", "home | news | about",
+]
+
+
+def test_prose_about_cookies_stays_and_consent_lines_go(spark):
+    docs = documents(spark, PROSE + [f"{line}\n{PROSE[1]}" for line in FURNITURE_LINES])
+    assert [r.text for r in clean(docs).orderBy("doc_id").collect()] == PROSE + [PROSE[1]] * len(FURNITURE_LINES)
+
+
+def test_verdict_agrees_with_labels(spark, sf01):
+    """Nine in ten labelled documents at least are judged as people did."""
+    labels = spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "quality")
+    judged = measure(spark.read.parquet(f"{sf01}/documents.parquet")).join(labels, "doc_id").collect()
+    for quality in (0, 1):
+        rows = [r.kept == bool(quality) for r in judged if r.quality == quality]
+        assert len(rows) > 20 and sum(rows) / len(rows) > 0.9
