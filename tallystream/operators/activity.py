@@ -125,9 +125,10 @@ def bot_suspects(visits: DataFrame, threshold: int = 60) -> DataFrame:
     ).where(F.col("peak_visits") > threshold)
 
 
-def user_sessions(visits: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3600) -> DataFrame:
-    """Split each user's visits into sessions separated by more than
-    ``gap_seconds`` of inactivity.
+def session_visits(visits: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3600) -> DataFrame:
+    """``(id_user, chunk, id_video, t, session_t)``: each visit with the start of
+    its session, both in microseconds. Sessions of a user are separated by more
+    than ``gap_seconds`` of inactivity.
 
     A single user can hold a large share of all visits, so visits are never
     sorted per user. They are sorted per (user, chunk of ``chunk_seconds``);
@@ -164,9 +165,12 @@ def user_sessions(visits: DataFrame, gap_seconds: int = 1800, chunk_seconds: int
     running = F.max(F.when(F.col("is_start"), F.col("t"))).over(
         in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    v = v.withColumn("session_t", F.coalesce(running, F.col("carry_in")))
+    return v.select("id_user", "chunk", "id_video", "t", F.coalesce(running, F.col("carry_in")).alias("session_t"))
 
-    sessions = v.groupBy("id_user", "session_t").agg(
+
+def user_sessions(visits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """One row per session of a user: its bounds, visits and distinct videos."""
+    sessions = session_visits(visits, gap_seconds).groupBy("id_user", "session_t").agg(
         F.max("t").alias("end_t"),
         F.count(F.lit(1)).alias("visits"),
         F.count_distinct("id_video").alias("videos"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import fresh_dir
-from ..operators import activity, forecast, model
+from ..operators import activity, forecast, model, recommend
 from ..sources.storage import SnapshotTable, staged
 from .inputs import catalogue_with_category, table, visit_rows
 
@@ -49,3 +49,29 @@ def daily_views_forecast(spark: SparkSession, tables_dir: str, report_path: str
     report = SnapshotTable(spark, report_path or fresh_dir(spark, "forecast_report"))
     report.write(forecast.heldout_errors(daily, last_day))
     return forecast.weekly_forecast(daily, last_day)
+
+
+def recommend_videos_per_visitor(spark: SparkSession, tables_dir: str, model_path: str | None = None, until: str = "2026-03-23") -> DataFrame:
+    """Ten videos for every visitor that they have not watched before ``until``
+    (a UTC date), best first.
+
+    The factors are saved at ``model_path``, and beside them a report: how many of
+    the recommended videos were watched afterwards, and how many of the most
+    visited ones."""
+    visitors, catalogue = table(spark, tables_dir, "visitors"), table(spark, tables_dir, "video")
+    dated = visit_rows(spark, tables_dir).where("id_user IS NOT NULL AND id_video IS NOT NULL AND visit_date IS NOT NULL")
+    known = staged(dated.join(visitors.select("id_user"), "id_user").join(catalogue.select("id_video"), "id_video").select("id_user", "id_video", "visit_date"), "known-visits")
+    end = F.lit(until).cast("timestamp")
+    past, week = known.where(F.col("visit_date") < end), end - F.expr("INTERVAL 7 DAYS")
+    before, last_week = past.where(F.col("visit_date") < week), past.where(F.col("visit_date") >= week)
+    personal = recommend.personal_places(before, last_week, visitors, catalogue)
+    lists, common, seen, fitted = recommend.recommend(past, visitors, catalogue, personal)
+
+    path = model_path or fresh_dir(spark, "video_recommender")
+    if fitted is not None:
+        fitted.write().save(f"{path}/factors")
+    later = known.where(F.col("visit_date") >= end)
+    report = (personal, recommend.hits(lists, seen, later), recommend.hits(common, seen, later))
+    spark.createDataFrame([report], "personal_places int, hits bigint, most_visited_hits bigint").coalesce(1).write.parquet(f"{path}/heldout_report")
+    named = lists.join(seen.places, "place").join(seen.people, "person")
+    return named.select("id_user", F.col("rank").cast("int").alias("rank"), "id_video")
