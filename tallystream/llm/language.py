@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.ranking import top_k_per_group
 from ..sources.storage import staged
+from .samples import hash_sample
 
 BUCKETS = 1 << 14  # hashed n-grams
 LONGEST = 3  # characters
@@ -127,8 +127,7 @@ def train(docs: DataFrame, most_languages: int = 200) -> Model:
         frequency[bucket] = n
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
 
-    drawn = top_k_per_group(known.select("doc_id", "lang"), ["lang"], [F.xxhash64("doc_id"), F.col("doc_id")], PER_LANGUAGE)
-    drawn = staged(drawn.select("doc_id").distinct(), "language-sample")
+    drawn = hash_sample(known, "lang", "doc_id", PER_LANGUAGE).select("doc_id").distinct()
     schema = f"doc_id {known.schema['doc_id'].dataType.simpleString()}, lang string, places binary, counts binary"
     rows = known.join(drawn, "doc_id", "left_semi").mapInArrow(_sparse_counts, schema).collect()  # bounded by the sample
     rows.sort(key=lambda r: (r.lang, r.doc_id))

@@ -32,6 +32,7 @@ from .repeated_rows import take_once
 SHINGLE = 5
 PERCENT = 75
 BANDS, ROWS = 32, 4
+BLOCK = 1 << 20  # bytes of a long text that are looked at together
 AT_ONCE = 500  # bucket members compared with as many others in one task
 
 _SPACE = np.zeros(256, bool)
@@ -41,23 +42,52 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
-def _shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-    """For each text the sorted hashes of its distinct shingles."""
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of the texts begin, and their hashes."""
     word = ~_SPACE[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     begin = np.flatnonzero(word & (first[:-1] | ~np.r_[False, word[:-1]]))
     end = np.flatnonzero(word & (first[1:] | ~np.r_[word[1:], False])) + 1
-    words = mix(RangeHashes(_LOWER[data]).of(begin, end) + (end - begin).astype("u8")) if len(begin) else np.zeros(0, "u8")
-    chain = lambda parts: mix(sum((np.uint64(2 * k + 3) ** np.uint64(9) * p for k, p in enumerate(parts)), np.uint64(len(parts))))
+    return begin, mix(RangeHashes(_LOWER[data]).of(begin, end) + (end - begin).astype("u8")) if len(begin) else np.zeros(0, "u8")
+
+
+def _chain(parts: list[np.ndarray]) -> np.ndarray:
+    """One hash of words that follow each other."""
+    return mix(sum((np.uint64(2 * k + 3) ** np.uint64(9) * p for k, p in enumerate(parts)), np.uint64(len(parts))))
+
+
+def _shingles(words: np.ndarray) -> np.ndarray:
     n = len(words) - SHINGLE + 1
-    shingles = chain([words[k : n + k] for k in range(SHINGLE)]) if n > 0 else words[:0]
+    return _chain([words[k : n + k] for k in range(SHINGLE)]) if n > 0 else words[:0]
+
+
+def _long_set(data: np.ndarray) -> np.ndarray:
+    """The shingles of one long text, read in blocks that end between words."""
+    found, carried, start = [], np.zeros(0, "u8"), 0
+    while start < len(data):
+        stop = start + BLOCK
+        while stop < len(data) and not _SPACE[data[stop]]:
+            stop += 1
+        words = np.concatenate([carried, _words(data[start:stop], np.array([0, len(data[start:stop])]))[1]])
+        found.append(np.unique(_shingles(words)))
+        carried, start = words[-SHINGLE + 1 :], stop
+    return np.unique(np.concatenate(found))
+
+
+def _shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """For each text the sorted hashes of its distinct shingles."""
+    if len(offsets) == 2 and len(data) > 2 * BLOCK and len(found := _long_set(data)):
+        yield found
+        return
+    begin, words = _words(data, offsets)
+    shingles = _shingles(words)
     edges = np.searchsorted(begin, offsets)
     for a, b in zip(edges[:-1], edges[1:]):
         if b - a >= SHINGLE:
             yield np.unique(shingles[a : b - SHINGLE + 1])
         else:
-            yield chain([words[k : k + 1] for k in range(a, b)]) if b > a else words[:0]
+            yield _chain([words[k : k + 1] for k in range(a, b)]) if b > a else words[:0]
 
 
 def super_min_hash(items: np.ndarray, size: int) -> np.ndarray:

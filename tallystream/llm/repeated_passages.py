@@ -28,6 +28,7 @@ from .hashing import RangeHashes, mix, text_blocks
 
 PASSAGE = 100  # bytes
 STRINGS = (28, 64)  # bytes of the strings that supply the digit of each pass
+BLOCK = 1 << 20  # bytes of a long text that are looked at together
 _PLACE = np.uint64((1 << 20) - 1)
 
 
@@ -62,8 +63,30 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int, string: int):
     return text[begin], begin, size, digit[begin], hashes.of(begin, end + length - 1), several
 
 
-RUN = ["digit", "rest", "doc_id", "begin", "size", "several"]
-RUN_SCHEMA = "digit bigint, rest bigint, doc_id bigint, begin bigint, size bigint, several boolean"
+def _settle_copies(digit: np.ndarray, rest: np.ndarray, ids: pa.Array, place: np.ndarray) -> np.ndarray:
+    """Which rows repeat one with a smaller id or offset. They get a digit of their
+    own, as nothing needs to be compared with them any more."""
+    order = np.lexsort((place, ids.fill_null(0).to_numpy(zero_copy_only=False), rest, digit))
+    again = np.zeros(len(order), bool)
+    again[order[1:]] = (digit[order[1:]] == digit[order[:-1]]) & (rest[order[1:]] == rest[order[:-1]])
+    digit[again] = mix(digit[again] + mix(place[again].astype("u8") + np.flatnonzero(again).astype("u8")))
+    return again
+
+
+def _blocks(batch: pa.RecordBatch, length: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, int]]:
+    """Like ``text_blocks``, with long texts in several blocks. Every passage lies
+    in one of them. The last value says where in its text a block begins."""
+    for rows, data, offsets in text_blocks(batch):
+        if len(rows) > 1 or len(data) <= 2 * BLOCK:
+            yield rows, data, offsets, 0
+            continue
+        for start in range(0, len(data) - length + 1, BLOCK):
+            part = data[start : start + BLOCK + length - 1]
+            yield rows, part, np.array([0, len(part)]), start
+
+
+RUN = ["digit", "rest", "doc_id", "begin", "size", "several", "again"]
+RUN_SCHEMA = "digit bigint, rest bigint, doc_id bigint, begin bigint, size bigint, several boolean, again boolean"
 
 
 def _find_runs(length: int, string: int, part: bool):
@@ -72,17 +95,18 @@ def _find_runs(length: int, string: int, part: bool):
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_blocks(batch):
+            for rows, data, offsets, start in _blocks(batch, length):
                 if len(data) < length:
                     continue
                 text, begin, size, digit, rest, several = _runs(data, offsets, length, string)
-                place = begin - offsets[text]
-                more = []
+                ids = rows.column("doc_id").take(pa.array(text))
+                place = begin - offsets[text] + start
                 if part:
                     place = place + rows.column("from").to_numpy()[text]
-                    more = [pa.array([data[a:b].tobytes() for a, b in zip(begin, begin + size + length - 1)], pa.binary())]
-                ids = rows.column("doc_id").take(pa.array(text))
-                columns = [pa.array(digit.view("i8")), pa.array(rest.view("i8")), ids, pa.array(place), pa.array(size), pa.array(several)]
+                again = _settle_copies(digit, rest, ids, place)
+                ends = np.where(again, begin, begin + size + length - 1)
+                more = [pa.array([data[a:b].tobytes() for a, b in zip(begin, ends)], pa.binary())] if part else []
+                columns = [pa.array(digit.view("i8")), pa.array(rest.view("i8")), ids, pa.array(place), pa.array(size), pa.array(several), pa.array(again)]
                 yield pa.RecordBatch.from_arrays(columns + more, RUN + ["text"] * part)
 
     return find, RUN_SCHEMA + ", text binary" * part
@@ -101,10 +125,10 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ends = np.flatnonzero(np.r_[digit[1:] != digit[:-1], True])
         end = np.repeat(ends, np.diff(ends, prepend=-1))
         beyond = (end == len(digit) - 1) & (after == digit[-1])
-        several = rows.column("several").to_numpy(zero_copy_only=False)
-        names = [n for n in rows.schema.names if n not in ("digit", "rest", "several")]
-        kept = pa.RecordBatch.from_arrays([*(rows.column(n) for n in names), pa.array(settled)], [*names, "settled"])
-        return kept.filter(pa.array(earlier | (rest[end] != rest) | beyond | several))
+        several, again = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("several", "again"))
+        names = [n for n in rows.schema.names if n not in ("digit", "rest", "several", "again")]
+        kept = pa.RecordBatch.from_arrays([*(rows.column(n) for n in names), pa.array(settled | again)], [*names, "settled"])
+        return kept.filter(pa.array(earlier | (rest[end] != rest) | beyond | several | again))
 
     waiting, before = None, None
     for batch in batches:
@@ -135,7 +159,9 @@ def _parts(length: int):
 
 
 def _passages(length: int):
-    """Every passage of the open runs, as two independent hashes."""
+    """Every passage of the open runs, as two independent hashes. ``size`` is 0, or
+    the number of neighbours that are known to be repeated."""
+    names = ["digit", "rest", "doc_id", "begin", "size"]
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,24 +172,32 @@ def _passages(length: int):
                 at = place + offsets[run]
                 hashes = RangeHashes(data)
                 digit, rest = hashes.of(at, at + length // 2), hashes.of(at + length // 2, at + length)
-                ids = rows.column("doc_id").take(pa.array(run))
-                begin = pa.array(place + rows.column("begin").to_numpy()[run])
-                yield pa.RecordBatch.from_arrays([pa.array(digit.view("i8")), pa.array(rest.view("i8")), ids, begin], ["digit", "rest", "doc_id", "begin"])
+                begin = place + rows.column("begin").to_numpy()[run]
+                again = _settle_copies(digit, rest, rows.column("doc_id").take(pa.array(run)), begin)
+                # Repeated neighbours of a run become one row.
+                joins = again & np.r_[False, again[:-1]] & (place > 0)
+                first = np.flatnonzero(~joins)
+                size = np.where(again[first], np.diff(np.r_[first, len(again)]), 0)
+                ids = rows.column("doc_id").take(pa.array(run[first]))
+                columns = [pa.array(digit[first].view("i8")), pa.array(rest[first].view("i8")), ids, pa.array(begin[first]), pa.array(size)]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
-    return spell, "digit bigint, rest bigint, doc_id bigint, begin bigint"
+    return spell, "digit bigint, rest bigint, doc_id bigint, begin bigint, size bigint"
 
 
 def _repeats_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of passages in order, those equal to the one before."""
+    """Of passages in order, those equal to the one before, and those known to be
+    repeated."""
     before = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        digit, rest = (batch.column(c).to_numpy() for c in ("digit", "rest"))
+        digit, rest, size = (batch.column(c).to_numpy() for c in ("digit", "rest", "size"))
         last = before or (~digit[0], 0)
         again = (np.r_[last[0], digit[:-1]] == digit) & (np.r_[last[1], rest[:-1]] == rest)
         before = digit[-1], rest[-1]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("begin")], ["doc_id", "begin"]).filter(pa.array(again))
+        found = [batch.column("doc_id"), batch.column("begin"), pa.array(np.maximum(size, 1))]
+        yield pa.RecordBatch.from_arrays(found, ["doc_id", "begin", "size"]).filter(pa.array(again | (size > 0)))
 
 
 def _in_order(rows: DataFrame, *key: str) -> DataFrame:
@@ -189,9 +223,17 @@ def find_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
     finer = staged(_in_order(finer, "digit").mapInArrow(_compare_runs, schema.replace("settled", "text binary, settled")), "shared-parts")
 
     single = finer.where("NOT settled").mapInArrow(*_passages(length))
-    again = _in_order(single, "digit", "rest").mapInArrow(_repeats_before, "doc_id bigint, begin bigint")
+    again = _in_order(single, "digit", "rest").mapInArrow(_repeats_before, "doc_id bigint, begin bigint, size bigint")
     settled = runs.where("settled").unionByName(finer.where("settled").drop("text")).select("doc_id", "begin", "size")
-    return settled.unionByName(again.withColumn("size", F.lit(1).cast("bigint")))
+    return settled.unionByName(again)
+
+
+def _removed(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join overlapping and touching ranges."""
+    order = np.argsort(begin)
+    begin, end = begin[order], np.maximum.accumulate(end[order])
+    first = np.flatnonzero(np.r_[True, begin[1:] > end[:-1]])
+    return begin[first], end[np.r_[first[1:] - 1, len(end) - 1]]
 
 
 def _cut(length: int):
@@ -200,25 +242,18 @@ def _cut(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_blocks(batch):
-                starts = rows.column("starts")
-                if len(starts.flatten()):
-                    text = np.repeat(np.arange(len(rows)), starts.fill_null([]).value_lengths().to_numpy())
-                    begin, size = (starts.flatten().field(k).to_numpy() for k in range(2))
-                    depth = np.zeros(len(data) + 1, "i8")
-                    np.add.at(depth, begin + offsets[text], 1)
-                    np.add.at(depth, begin + offsets[text] + size + length - 1, -1)
-                    gone = np.cumsum(depth[:-1]) > 0
-                else:
-                    gone = np.zeros(len(data), bool)
-                total = np.r_[0, np.cumsum(gone)]
-                opens = gone & ~np.r_[False, gone[:-1]]
-                opens[offsets[:-1][offsets[:-1] < len(data)]] |= gone[offsets[:-1][offsets[:-1] < len(data)]]
-                spans = np.r_[0, np.cumsum(opens)]
-                left = data[~gone].tobytes()
-                at = offsets - total[offsets]
-                kept = pa.array([left[a:b] for a, b in zip(at[:-1], at[1:])], pa.binary())
-                counts = [pa.array(np.diff(x)) for x in (offsets, total[offsets], spans[offsets])]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *counts, kept], names)
+                starts = rows.column("starts").fill_null([])
+                begin, size = (starts.flatten().field(k).to_numpy() for k in range(2))
+                known = np.r_[0, np.cumsum(starts.value_lengths().to_numpy())]
+                removed, spans, kept = [], [], []
+                for text, a, b in zip(map(slice, offsets[:-1], offsets[1:]), known[:-1], known[1:]):
+                    whole = data[text]
+                    low, high = _removed(begin[a:b], begin[a:b] + size[a:b] + length - 1) if b > a else (begin[:0], begin[:0])
+                    kept.append(b"".join(whole[x:y].tobytes() for x, y in zip(np.r_[0, high], np.r_[low, len(whole)])))
+                    removed.append(int((high - low).sum()))
+                    spans.append(len(low))
+                columns = [pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns], names)
 
     return cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
 

@@ -1,8 +1,12 @@
 from __future__ import annotations
 
 import random
+import resource
 
+import numpy as np
+import pyarrow as pa
 from odd_rows import ODD_TEXTS, documents, prose
+from tallystream.llm import near_dedup, repeated_passages
 from tallystream.llm.repeated_passages import remove_repeats
 
 
@@ -37,5 +41,30 @@ def test_removed_bytes_match_a_search_for_every_string(spark):
         docs = docs.repartition(1)
 
 
+def test_long_texts_are_read_in_blocks(spark):
+    rng = random.Random(7)
+    base = prose(rng, 200_000)  # several blocks
+    texts = [base, prose(rng, 50) + base[1_500_000:1_500_400] + prose(rng, 50), "x" * 3_000_000, base[-300:]]
+    rows = {r.doc_id: r for r in remove_repeats(documents(spark, texts)).collect()}
+    shared = len(base[1_500_000:1_500_400].encode())
+    assert rows[0].n_removed == 0 and 0 <= rows[1].n_removed - shared < 3  # a neighbouring letter may agree by chance
+    assert (rows[2].n_removed, rows[2].n_spans, bytes(rows[2].kept)) == (2_999_999, 1, b"x")
+    assert bytes(rows[3].kept) == b""
+
+
+def test_memory_of_a_very_long_text():
+    """64 MB of made-up words, as a worker reads them."""
+    words = [w.encode() for w in prose(random.Random(9), 20_000).split()]
+    text = b" ".join(random.Random(1).choices(words, k=(64 << 20) // (sum(map(len, words)) // len(words) + 1)))
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([text], pa.binary())], ["doc_id", "text"])
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    starts = sum(rows.column("size").to_numpy().sum() for rows in repeated_passages._find_runs(100, 28, part=False)[0](iter([batch])))
+    assert starts == len(text) - 99
+    data = np.frombuffer(text, "u1")
+    (found,) = near_dedup._shingle_sets(data, np.array([0, len(data)]))
+    assert len(found) > 1_000_000
+    assert (resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) / 1024 < 500
+
+
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
