@@ -141,4 +141,4 @@ def stored_order(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct(*docs.columns).alias("doc"), file.alias("file"), F.col("_metadata.row_index").alias("row"))
     sizes = rows.groupBy("file").agg(F.count(F.lit(1)).alias("n"))  # one row per file
     before = F.coalesce(F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return rows.join(sizes.select("file", before.alias("before")), "file").select("doc", (F.col("before") + F.col("row")).alias("position"))
+    return rows.join(F.broadcast(sizes.select("file", before.alias("before"))), "file").select("doc", (F.col("before") + F.col("row")).alias("position"))
