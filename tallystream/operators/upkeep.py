@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,13 +11,16 @@ def ingest_lag(messages: DataFrame, batches: DataFrame) -> DataFrame:
     milliseconds from then until the batch was committed.
 
     ``batches`` has one offset range ``[start_offset, end_offset)`` per batch
-    and topic partition; repeated rows count once. Records and ranges meet in
+    and topic partition; a record in several ranges of a batch counts once.
+    Records and ranges meet in
     bins of offsets as wide as the average range. There are then at most three
     times as many bins as ranges, and no record is compared with all ranges of
     its partition.
     """
     ranges = batches.select("id_batch", "topic_partition", "start_offset", "end_offset").distinct()
-    filled = ranges.where("end_offset > start_offset")
+    before = Window.partitionBy("id_batch", "topic_partition").orderBy("start_offset", "end_offset").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.greatest("start_offset", F.max("end_offset").over(before))
+    filled = ranges.withColumn("start_offset", new).where("end_offset > start_offset")
     width = int(filled.agg(F.ceil(F.avg(F.col("end_offset") - F.col("start_offset")))).first()[0] or 1)
     bins = F.explode(F.expr(f"sequence(start_offset div {width}, (end_offset - 1) div {width})"))
     records = messages.groupBy("topic_partition", "topic_offset").agg(F.max("broker_time").alias("broker_time"))

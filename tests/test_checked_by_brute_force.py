@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import python_decoder as ref
-from tallystream.operators import coview, forecast, ranking, sampling, sketches
+from tallystream.operators import coview, forecast, ranking, sampling, sketches, upkeep
 from tallystream.plans import analytics
 from tallystream.sources.storage import SnapshotTable
 
@@ -189,6 +189,14 @@ def test_global_numbering_and_running_sum(spark):
         assert sorted(r.p for r in pos.where(F.col("g") == g).collect()) == list(range(len(vs)))
 
 
+def test_overlapping_ranges_of_a_batch_count_records_once(spark):
+    when = dt.datetime(2026, 3, 2)
+    messages = spark.createDataFrame([(0, k, when) for k in range(20)], "topic_partition int, topic_offset bigint, broker_time timestamp")
+    ranges = [(1, 0, 0, 10, when), (1, 0, 5, 15, when), (1, 0, 6, 8, when), (2, 0, 15, 15, when), (3, 0, 15, 20, when)]
+    batches = spark.createDataFrame(ranges, "id_batch bigint, topic_partition int, start_offset bigint, end_offset bigint, committed_at timestamp")
+    assert {r.id_batch: r.records for r in upkeep.ingest_lag(messages, batches).collect()} == {1: 15, 2: 0, 3: 5}
+
+
 def test_running_sum_over_many_rows(spark):
     """Ranges of very different sizes: a third of the rows share one value."""
     many = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) as k", "id", "id % 5 as w")
