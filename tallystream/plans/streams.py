@@ -21,6 +21,7 @@ from ..sources.storage import BatchLog
 from ..sources.tables import VIDEO_SCHEMA, VISITORS_SCHEMA, read_table
 from ..sources.topic import Topic, encode_visits, publish, read_stream
 from ..streaming import queries as sq
+from ..streaming.inactivity import inactive_viewers
 from ..streaming.ingest import LOG_COLUMNS, LOG_SCHEMA, VisitIngest, rebuild_counters
 from ..streaming.runner import AVAILABLE_NOW
 from ..streaming.serve import ServingRefresh, read_change_feed
@@ -133,6 +134,19 @@ def stream_session_counts(spark: SparkSession, tables_dir: str, root: str | None
     return sq.sessions(log.rows()).where("complete").drop("complete")
 
 
+def stream_inactive_viewers(
+    spark: SparkSession, tables_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Viewers without a visit for a week: one row per viewer and pause, written
+    once, as soon as a record shows that the week is over."""
+    use_utc(spark)
+    root = root or fresh_dir(spark, "inactive_viewers")
+    records = read_stream(spark, visit_topic(tables_dir, max_files_per_trigger))
+    with state_partitions(spark):
+        sq.run_to_files(inactive_viewers(decode_messages(records)), f"{root}/events", f"{root}/_checkpoint")
+    return spark.read.schema("id_user BIGINT, last_seen TIMESTAMP, inactive_at TIMESTAMP").parquet(f"{root}/events")
+
+
 def counter_change_stream(
     spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1, root: str | None = None
 ) -> DataFrame:

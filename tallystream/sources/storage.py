@@ -86,9 +86,10 @@ class SnapshotTable:
     Meant for one writer at a time (a job and its restarts).
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: list[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.partition_by = partition_by or []
         self._fs = _Fs(spark, self.path)
 
     def _complete(self) -> dict[int, str]:
@@ -142,7 +143,8 @@ class SnapshotTable:
             version = (self.current_version() or 0) + 1
         elif self.has_version(version):
             return version
-        df.write.mode("errorifexists").parquet(self._fs.qualified(f"v{version:06d}-{_attempt()}"))
+        writer = df.write.mode("errorifexists").partitionBy(*self.partition_by)
+        writer.parquet(self._fs.qualified(f"v{version:06d}-{_attempt()}"))
         return version
 
 

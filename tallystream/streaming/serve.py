@@ -16,10 +16,10 @@ Two kinds of serving table:
   (:meth:`tallystream.sources.sqlstore.JdbcStore.replace_by_key`). The work
   per batch is proportional to the keys it touched; a replayed batch writes
   the same rows again, which changes nothing. This is the production setup.
-* a :class:`~tallystream.sources.storage.SnapshotTable` folder: each batch
-  writes one complete snapshot, so readers never see a key missing or doubled.
-  A replayed batch puts the same rows in place again. Every batch
-  rewrites the whole table, which suits backfills, tests and small tables.
+* a folder: the opening rows are a snapshot, and each batch adds a file set
+  with the rows of the keys it touched. :meth:`ServingRefresh.table` puts the
+  newest row of each touched key in place of the opening ones, so readers
+  never see a key missing or doubled. A replayed batch adds nothing.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from ..operators.enrich import CachedLookup
 from ..operators.maintain import replace_by_key
 from ..sources.sqlstore import JdbcStore
-from ..sources.storage import SnapshotTable
-from ..sources.tables import COUNTER_CHANGES_SCHEMA
+from ..sources.storage import BatchLog, SnapshotTable, query_id
+from ..sources.tables import COUNTER_CHANGES_SCHEMA, SERVING_SCHEMA
 from .runner import AVAILABLE_NOW, EVERY_30_SECONDS, run_until_done, start
 
 
@@ -65,6 +65,7 @@ class ServingRefresh:
             raise ValueError("give either serving_path or jdbc")
         self.spark = spark
         self.serving = SnapshotTable(spark, serving_path) if serving_path else None
+        self.updates = BatchLog(spark, f"{serving_path.rstrip('/')}/_updates") if serving_path else None
         self.jdbc = jdbc
         self.jdbc_table = jdbc_table
         self.checkpoint = checkpoint
@@ -86,8 +87,7 @@ class ServingRefresh:
         if self.jdbc is not None:
             self.jdbc.replace_by_key(incoming, self.jdbc_table, "id_video")
             return
-        target = self.serving.read() if self.serving.exists() else self.spark.createDataFrame([], incoming.schema)
-        self.serving.write(replace_by_key(target, incoming, "id_video"))
+        self.updates.append(incoming.withColumn("_batch", F.lit(batch_id)), batch_id, query_id(self.spark))
 
     def start(self, changes: DataFrame, trigger: dict | None = None):
         writer = self.newest_totals(changes).writeStream.outputMode("update").foreachBatch(self.process_batch)
@@ -99,4 +99,9 @@ class ServingRefresh:
     def table(self) -> DataFrame:
         if self.jdbc is not None:
             return self.jdbc.read(self.jdbc_table)
-        return self.serving.read()
+        opening = self.serving.read() if self.serving.exists() else self.spark.createDataFrame([], SERVING_SCHEMA)
+        if not self.updates.committed_batches():
+            return opening
+        # Totals never fall; of equal ones, the later batch has the newer title.
+        newest = self.updates.read().groupBy("id_video").agg(F.max(F.struct("count", "_batch", "video")).alias("row"))
+        return replace_by_key(opening, newest.select("id_video", "row.video", "row.count"), "id_video")

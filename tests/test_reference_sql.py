@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck
-from tallystream.plans import analytics, core, journeys, maintenance, streams
+from tallystream.plans import analytics, core, journeys, maintenance, streams, visit_tables
 from tallystream.plans.reference_sql import SQL_DIR, SQL_FOR_JOB, reference_sql
 
-MODULES = (core, analytics, journeys, maintenance, streams)
+MODULES = (core, analytics, journeys, maintenance, streams, visit_tables)
 
 
 def _jobs():

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallystream.operators import activity
 from tallystream.operators.aggregate import count_by_key
 from tallystream.operators.maintain import replace_by_key
-from tallystream.operators.quality import quarantine
+from tallystream.operators.quality import classify, quarantine
 from tallystream.operators.visits import visits, with_visit_id
 from tallystream.sources.tables import read_table
 from tallystream.sources.topic import Topic, read_stream
@@ -104,12 +104,12 @@ def test_ingest_restart_resumes_without_double_counting(spark, topic_dir, expect
 def test_replayed_batch_changes_nothing(spark, sf001, tmp_path):
     job = VisitIngest(spark, str(tmp_path / "ingest"))
     records = spark.read.parquet(f"{sf001}/visit_messages.parquet").dropDuplicates(["topic_partition", "topic_offset"])
-    batch = visits(records)
+    batch, checked = visits(records), classify(records)
     # a crash after the log write: the log holds batch 0, the quarantine does not
     job.append_log(with_visit_id(batch).select(*LOG_COLUMNS), 0)
-    job.write_log_batch(records, 0)
-    job.write_log_batch(records, 0)
-    job.write_log_batch(records, 1)
+    job.write_log_batch(checked, 0)
+    job.write_log_batch(checked, 0)
+    job.write_log_batch(checked, 1)
     assert job.log.committed_batches() == [0, 1]
     assert rows(job.quarantine_table()) == rows(quarantine(records).unionByName(quarantine(records)))
     totals = count_by_key(batch, "id_video")
@@ -165,7 +165,10 @@ def test_serving_job_in_many_batches(spark, sf001, tmp_path):
     incoming = newest.where(F.col("id_video").isNotNull()).join(read_table(spark, sf001, "video").select("id_video", F.col("title").alias("video")), "id_video")
     want = replace_by_key(read_table(spark, sf001, "video_views"), incoming.select("id_video", "video", "count"), "id_video")
     assert rows(job.table()) == rows(want)
-    assert job.serving.current_version() >= 4
+    # each batch wrote the keys it touched and nothing else
+    assert len(job.updates.committed_batches()) >= 3
+    assert job.serving.current_version() == 1
+    assert job.updates.read().select("id_video").distinct().count() == incoming.count()
 
 
 def test_serving_job_reads_the_ingest_change_feed(spark, topic_dir, sf001, tmp_path):
