@@ -63,6 +63,18 @@ def expected(spark, topic_dir):
     }
 
 
+def test_a_capped_batch_is_spread_over_the_cluster(spark, topic_dir, tmp_path):
+    sizes = []
+
+    def note(batch, _):
+        sizes.append(batch.groupBy(F.spark_partition_id()).count().count())
+
+    records = read_stream(spark, Topic(folder=str(topic_dir), max_per_trigger=1))
+    query = records.writeStream.foreachBatch(note).option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start()
+    query.awaitTermination(600)
+    assert len(sizes) == PARTS and min(sizes) > 1
+
+
 def test_ingest_in_many_batches_equals_batch(spark, topic_dir, expected, tmp_path):
     job = VisitIngest(spark, str(tmp_path / "ingest"))
     job.run_available(Topic(folder=str(topic_dir), max_per_trigger=1), 600)
