@@ -40,15 +40,27 @@ def hourly_views(visits: DataFrame) -> DataFrame:
     )
 
 
-def sliding_window_views(visits: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+def sliding_window_views(visits: DataFrame, length_minutes: int = 60, slide_minutes: int = 15) -> DataFrame:
     """``(id_video, window_start, views)`` over sliding windows aligned to the
-    epoch (so one-hour windows start at every quarter hour)."""
-    return (
-        _dated(visits, "id_video")
-        .groupBy("id_video", F.window("visit_date", length, slide).alias("w"))
-        .agg(F.count(F.lit(1)).alias("views"))
-        .select("id_video", F.col("w.start").alias("window_start"), "views")
-    )
+    epoch (so one-hour windows start at every quarter hour).
+
+    Visits are counted once per slide. A window's views are the sum of its
+    slides, and its row comes from the first of them that has visits, so no
+    visit is copied into each of its windows.
+    """
+    slides, rest = divmod(length_minutes, slide_minutes)
+    if rest or slides < 1:
+        raise ValueError(f"a window of {length_minutes} minutes is no multiple of {slide_minutes} minutes")
+    width = F.lit(slide_minutes * 60 * MICROS)
+    slot = F.floor(F.unix_micros("visit_date") / width).alias("slot")
+    counts = _dated(visits, "id_video").groupBy("id_video", slot).agg(F.count(F.lit(1)).alias("n"))
+    by_video = Window.partitionBy("id_video").orderBy("slot")
+    ahead = F.array(*[F.sum("n").over(by_video.rangeBetween(0, k)) for k in range(slides)])
+    sums = counts.select("id_video", "slot", F.lag("slot").over(by_video).alias("before"), ahead.alias("ahead"))
+    windows = sums.select("id_video", "slot", "before", F.posexplode("ahead").alias("k", "views"))
+    start = F.col("slot") - (slides - 1) + F.col("k")
+    first = windows.where(F.col("before").isNull() | (start > F.col("before")))
+    return first.select("id_video", F.timestamp_micros(start * width).alias("window_start"), "views")
 
 
 def daily_active_users(visits: DataFrame) -> DataFrame:

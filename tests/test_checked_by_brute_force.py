@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import python_decoder as ref
-from tallystream.operators import coview, forecast, ranking, sampling, sketches, upkeep
+from tallystream.operators import activity, coview, forecast, ranking, sampling, sketches, upkeep
 from tallystream.plans import analytics
 from tallystream.sources.storage import SnapshotTable
 
@@ -265,3 +265,15 @@ def test_category_model_beats_majority_on_heldout(spark, data_dir, tmp_path):
     assert preds.count() == visitors and preds.where(F.col("predicted_category").isNull()).count() == 0
     report = SnapshotTable(spark, f"{out}/heldout_report").read().first()
     assert report.model_accuracy >= report.baseline_accuracy
+
+
+def test_sliding_windows_count_before_they_spread(spark):
+    minutes = [-31, -30, 0, 1, 1, 9, 10, 25, 26, 59, 300]
+    visits = spark.createDataFrame([(v, m) for v in (1, 2) for m in minutes[v - 1 :]], "id_video bigint, m int")
+    dated = visits.select("id_video", F.expr("timestamp_seconds(m * 60)").alias("visit_date"))
+    found = activity.sliding_window_views(dated, 30, 10)
+    expected = Counter((r.id_video, r.m // 10 * 10 - back) for r in visits.collect() for back in (0, 10, 20))
+    rows = found.select("id_video", (F.unix_seconds("window_start") / 60).cast("int"), "views").collect()
+    assert len(rows) == len(expected) and {(v, m): n for v, m, n in rows} == expected
+    # Copying each visit into its windows first would multiply what a task has to hold.
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
