@@ -38,6 +38,26 @@ def test_held_out_accuracy(spark):
     assert np.allclose(again.weights, model.weights)
 
 
+def test_every_labelled_document_is_learned_from(spark):
+    for good, bad in ((130, 45), (3, 100), (20, 20)):
+        rows = spark.range(good + bad).select(F.col("id").alias("doc_id"), (F.col("id") < good).cast("int").alias("label"))
+        parts = {}
+        for r in preference_quality._parts(rows, good, bad, 20).collect():
+            parts.setdefault(r.part, {0: [], 1: []})[r.label].append(r.doc_id)
+        assert {i for p in parts.values() for ids in p.values() for i in ids} == set(range(good + bad))
+        assert all(1 <= len(ids) == len(set(ids)) <= 20 for p in parts.values() for ids in p.values())
+
+
+def test_the_cut_counts_all_labelled_documents(spark):
+    rng = random.Random(4)
+    texts = [prose(rng, 40) if i % 4 else _spoiled(rng, prose(rng, 40)) for i in range(200)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(200)], "doc_id bigint, quality int")
+    judged = judge(docs, train(docs, labels, per_label=30)).collect()
+    assert sum(r.predicted == 0 for r in judged) == 50
+    assert sum(r.predicted == (r.doc_id % 4 > 0) for r in judged) > 190
+
+
 def test_labels_of_one_kind_or_none(spark):
     docs = documents(spark, ["a good text.", None])
     labels = spark.createDataFrame([(0, 1)], "doc_id bigint, quality int")
