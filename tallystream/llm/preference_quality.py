@@ -111,7 +111,19 @@ def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [_pack(features(t)) for t in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(found, pa.binary())], ["doc_id", "label", "features"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "features"])
+
+
+def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, label, features`` of the documents labelled good or bad.
+
+    Features are taken before labels are looked up. They are much smaller than
+    texts, so no text is moved to its label.
+    """
+    known = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label")).distinct()
+    columns = docs.select("doc_id", "text")
+    found = columns.mapInArrow(_extract, f"doc_id {columns.schema['doc_id'].dataType.simpleString()}, features binary")
+    return found.join(known, "doc_id").groupBy("doc_id", "label").agg(F.min("features").alias("features"))
 
 
 def _parts(rows: DataFrame, good: int, bad: int, per_label: int) -> DataFrame:
@@ -148,10 +160,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> Mod
     The cut lies at the quantile of all their scores that leaves as many
     documents below it as are bad.
     """
-    known = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label")).distinct()
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", "text").join(known, "doc_id").mapInArrow(_extract, f"doc_id {id_type}, label int, features binary")
-    rows = staged(found.groupBy("doc_id", "label").agg(F.min("features").alias("features")), "labelled-features")
+    rows = staged(_labelled(docs, labels), "labelled-features")
     sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}  # two rows
     if len(sizes) < 2:
         return Model(np.zeros(FEATURES), -1.0)
@@ -169,6 +178,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> Mod
             scores = pa.array([float(weights[places] @ values) for places, values in unpacked], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
+    id_type = rows.schema["doc_id"].dataType.simpleString()
     ranked = global_row_number(rows.select("doc_id", "features").mapInArrow(score, f"doc_id {id_type}, score double"), [F.asc("score"), F.asc("doc_id")], "n")
     return Model(weights, ranked.where(F.col("n").isin(sizes[0], sizes[0] + 1)).agg(F.avg("score")).first()[0])
 

@@ -48,6 +48,15 @@ def test_every_labelled_document_is_learned_from(spark):
         assert all(1 <= len(ids) == len(set(ids)) <= 20 for p in parts.values() for ids in p.values())
 
 
+def test_texts_are_not_moved_to_their_labels(spark):
+    docs = documents(spark, ["a good text.", "BAD!! TEXT!!", None])
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 0)], "doc_id bigint, quality int")
+    rows = preference_quality._labelled(docs, labels)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("MapInArrow")  # the join reads features
+    assert sorted((r.doc_id, r.label) for r in rows.collect()) == [(0, 1), (1, 0), (2, 0)]
+
+
 def test_the_cut_counts_all_labelled_documents(spark):
     rng = random.Random(4)
     texts = [prose(rng, 40) if i % 4 else _spoiled(rng, prose(rng, 40)) for i in range(200)]
