@@ -3,6 +3,7 @@ from them, and sequences that many sessions share."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from ..sources.storage import staged
 from .activity import session_visits
 
+REPEATS = 4  # repetitions in a round of the video rank
 
 def video_steps(sessions: DataFrame) -> DataFrame:
     """``(id_video, next_video, steps)`` from the visits of sessions.
@@ -35,26 +37,46 @@ def next_video_rank(visits: DataFrame, follow: float = 0.85, precision: float =
 
     Both kinds of jumps reach all videos alike. So the scores are in proportion to
     x = 1 + follow * (what arrives from x over the steps), which needs no totals
-    while it is repeated. Each round does some repetitions and is stored; the
-    rounds end when no score moves by more than ``precision`` of itself.
+    while it is repeated. Each round repeats it a few times, and the rounds end when
+    no score moves by more than ``precision`` of itself. The next round starts from
+    the mix of this round's scores that comes closest to a solution, which takes far
+    fewer repetitions than going on from the last ones.
     """
     sessions = staged(session_visits(visits), "session-visits")
-    videos = staged(sessions.where("id_video IS NOT NULL").select("id_video").distinct(), "watched-videos")
+    videos = sessions.where("id_video IS NOT NULL").select("id_video").distinct()
     steps = staged(video_steps(sessions), "video-steps")
     leaving = steps.groupBy("id_video").agg(F.sum("steps").alias("all"))
-    shares = staged(steps.join(leaving, "id_video").select("id_video", "next_video", (follow * F.col("steps") / F.col("all")).alias("share")), "step-shares")
+    shares = steps.join(leaving, "id_video").select("id_video", "next_video", (follow * F.col("steps") / F.col("all")).alias("share"))
+    # Dealt by video once, so that repetitions move scores to them and not the steps.
+    tasks = max(2 * visits.sparkSession.sparkContext.defaultParallelism, steps.count() // 5_000_000)
+    shares = shares.repartition(tasks, "id_video").persist()
 
-    scores, change = videos.withColumn("x", F.lit(1.0)), 1.0
-    while change > precision:
-        old = scores
-        for _ in range(4):
-            arriving = shares.join(scores, "id_video").groupBy(F.col("next_video").alias("id_video")).agg(F.sum(F.col("x") * F.col("share")).alias("y"))
-            scores = videos.join(arriving, "id_video", "left").select("id_video", (1 + F.coalesce("y", F.lit(0.0))).alias("x"))
-        scores = staged(scores, "video-scores")
-        moved = scores.join(old.withColumnRenamed("x", "old"), "id_video").agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x")))
-        change = moved.first()[0] or 0.0
-    total = scores.agg(F.sum("x").alias("total"))
-    return scores.join(F.broadcast(total)).select("id_video", (F.col("x") / F.col("total")).alias("score"))  # one row
+    scores = staged(videos.withColumn("x0", F.lit(1.0)), "video-scores")
+    last = F.col(f"x{REPEATS}")
+    moves = [F.col(f"x{i + 1}") - F.col(f"x{i}") for i in range(REPEATS)]
+    size = F.greatest(last, F.lit(1.0))  # a solution's scores are 1 at least
+    # Moves weighed by scores shrink with every repetition.
+    products = [F.sum(a * b / size) for a in moves for b in moves]
+    while True:
+        for i in range(REPEATS):
+            arriving = shares.join(scores.select("id_video", f"x{i}"), "id_video").groupBy(F.col("next_video").alias("id_video")).agg(F.sum(F.col(f"x{i}") * F.col("share")).alias("y"))
+            scores = staged(scores.join(arriving, "id_video", "left").withColumn(f"x{i + 1}", 1 + F.coalesce("y", F.lit(0.0))).drop("y"), "video-scores")
+        change, *found = scores.agg(F.max(F.abs(last - F.col("x0")) / size), *products).first()
+        if (change or 0.0) <= precision:
+            break
+        mix = _smallest_mix(np.reshape(found, (REPEATS, REPEATS)))
+        scores = scores.select("id_video", sum(float(m) * F.col(f"x{i + 1}") for i, m in enumerate(mix)).alias("x0"))
+    shares.unpersist()
+    total = scores.agg(F.sum(last).alias("total"))
+    return scores.join(F.broadcast(total)).select("id_video", (last / F.col("total")).alias("score"))  # one row
+
+
+def _smallest_mix(products: np.ndarray) -> np.ndarray:
+    """Shares, 1 in all, with which vectors of these inner products add up to the
+    shortest one, or nearly so: very large shares would only add rounding errors."""
+    n = len(products)
+    mix = np.linalg.solve(products / np.trace(products) + 1e-8 * np.eye(n), np.ones(n))
+    return mix / mix.sum()
 
 
 def watch_sequences(visits: DataFrame, suspects: DataFrame, least: int = 5, one_in: int = 10_000) -> DataFrame:

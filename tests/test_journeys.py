@@ -14,8 +14,10 @@ import pytest
 
 from compare import duck
 from tallystream.operators import history
+from tallystream.operators import journeys as operators
 from tallystream.plans import journeys, models
 from tallystream.plans.reference_sql import with_visits
+from tallystream.sources.storage import staged
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +59,23 @@ def test_next_video_rank_solves_the_equations(spark, sf001, visits):
     assert [found[v] for v in videos] == pytest.approx(score.tolist(), rel=1e-8)
 
 
+def test_next_video_rank_takes_few_rounds(spark, monkeypatch):
+    """Sessions of made-up viewers who pick videos at random."""
+    stored = []
+    monkeypatch.setattr(operators, "staged", lambda df, name: stored.append(name) or staged(df, name))
+    walks = np.random.default_rng(1).integers(20, size=(40, 15)).tolist()
+    start = dt.datetime(2026, 3, 2)
+    rows = [(u, v, start + dt.timedelta(minutes=i)) for u, walk in enumerate(walks) for i, v in enumerate(walk)]
+    found = {r.id_video: r.score for r in operators.next_video_rank(spark.createDataFrame(rows, "id_user bigint, id_video bigint, visit_date timestamp")).collect()}
+    follow = np.zeros((20, 20))
+    for a, b in (pair for walk in walks for pair in itertools.pairwise(walk)):
+        follow[a, b] += a != b
+    follow /= follow.sum(axis=1, keepdims=True)
+    score = np.linalg.solve(np.eye(20) - 0.85 * follow.T, np.full(20, 0.15 / 20))
+    assert [found[v] for v in range(20)] == pytest.approx(score.tolist(), rel=1e-9)
+    assert stored.count("video-scores") <= 33
+
+
 def test_watch_sequences_count_sessions(spark, sf001, visits):
     hours = Counter((u, t.replace(minute=0, second=0, microsecond=0)) for u, _, t, _ in visits if u is not None and t is not None)
     lists = [list(dict.fromkeys(s)) for s in _sessions(visits, {u for (u, _), n in hours.items() if n > 60})]
