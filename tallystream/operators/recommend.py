@@ -9,16 +9,20 @@ most visited videos there is used.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.storage import staged
 from .ranking import global_row_number, top_k_per_group
 
 PERSONAL_PLACES = (3, 10)  # numbers that are tried
+BLOCK = 4096  # visitors or videos that are scored together
 
 
 class Watched(NamedTuple):
@@ -68,14 +72,71 @@ def fit(seen: Watched, rank: int = 16, rounds: int = 6) -> ALSModel | None:
     return als.fit(ratings)
 
 
+def _blocks(factors: DataFrame, order: list[Column], edge: Column, block: int) -> DataFrame:
+    """``(block, edge, members)``: ``block`` rows at a time in the given order."""
+    numbered = global_row_number(factors, order, "n")
+    members = F.collect_list(F.struct("id", "features", "floor")).alias("members")
+    return staged(numbered.groupBy(F.expr(f"(n - 1) div {block}").alias("block")).agg(edge.alias("edge"), members), "factor-blocks")
+
+
+def _score_blocks(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each pair of blocks, every visitor's ``k`` best videos above their floor."""
+
+    def factors(members: pa.StructArray) -> np.ndarray:
+        return members.field("features").flatten().to_numpy(zero_copy_only=False).reshape(len(members), -1)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for people, videos in ((p.values, v.values) for b in batches for p, v in zip(b["people"], b["videos"], strict=True)):
+            persons, places = (x.field("id").to_numpy() for x in (people, videos))
+            floors, wanted, offered = people.field("floor").to_numpy(), factors(people), factors(videos).T
+            for start in range(0, len(persons), 256):  # the scores of so many stay in the processor's cache
+                scores = wanted[start : start + 256] @ offered
+                row, column = np.divmod(np.flatnonzero(scores > floors[start : start + 256, None]), len(places))
+                many = np.flatnonzero(np.bincount(row, minlength=len(scores)) > k)
+                if len(many):
+                    few = ~np.isin(row, many)
+                    best = np.argpartition(-scores[many], k - 1, axis=1)[:, :k]
+                    row, column = np.append(row[few], np.repeat(many, k)), np.append(column[few], best)
+                yield pa.RecordBatch.from_arrays([pa.array(persons[start + row]), pa.array(places[column]), pa.array(scores[row, column])], ["person", "place", "score"])
+
+    return score
+
+
+def highest_scores(people: DataFrame, videos: DataFrame, k: int, block: int = BLOCK) -> DataFrame:
+    """``(person, place, rank)``: the ``k`` videos whose factors fit each visitor
+    best, of all videos. Both inputs are ``id, features``.
+
+    A score is at most the product of both vectors' lengths. So the longest videos
+    are scored first, and the ``k``-th best score among them is a floor for the
+    rest: blocks of videos too short to reach it are left out unseen.
+    """
+    spread = 4 * people.sparkSession.sparkContext.defaultParallelism
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    people, videos = (x.select("id", "features", length.alias("length"), F.lit(float("-inf")).cast("float").alias("floor")) for x in (people, videos))
+
+    def scored(visitors: DataFrame, offered: DataFrame) -> DataFrame:
+        left = visitors.select(F.col("edge").alias("reach"), F.col("members").alias("people")).repartition(spread)
+        pairs = left.join(offered.select("edge", F.col("members").alias("videos")), F.col("reach") <= F.col("edge"))
+        return pairs.select("people", "videos").mapInArrow(_score_blocks(k), "person int, place int, score float")
+
+    offered = _blocks(videos, [F.desc("length"), F.asc("id")], F.max("length"), block)
+    first = staged(scored(_blocks(people, [F.asc("id")], F.lit(0.0), block), offered.where("block = 0")), "first-scores")
+    floors = first.groupBy(F.col("person").alias("id")).agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).otherwise(F.lit(float("-inf"))).cast("float").alias("floor"))
+    # Slightly less than the exact length, as scores are rounded.
+    reach = F.when((F.col("floor") > 0) & (F.col("length") > 0), 0.9999 * F.col("floor") / F.col("length")).otherwise(0.0)
+    waiting = people.drop("floor").join(floors, "id").withColumn("reach", reach)
+    rest = scored(_blocks(waiting, [F.asc("reach"), F.asc("id")], F.min("reach"), block), offered.where("block > 0"))
+    return top_k_per_group(first.unionByName(rest), ["person"], [F.desc("score"), F.asc("place")], k)
+
+
 def personal_picks(model: ALSModel | None, seen: Watched, k: int = 10, spare: int = 40) -> DataFrame:
     """``(person, place, pick)``: up to ``k`` unwatched videos by factors, best
     first. Of those with the ``k + spare`` highest scores, watched ones are left
     out."""
     if model is None:
         return seen.pairs.select("person", "place", F.lit(1).alias("pick")).limit(0)
-    top = model.recommendForAllUsers(k + spare).select("person", F.posexplode("recommendations").alias("pick", "video"))
-    top = top.select(F.col("person").cast("bigint").alias("person"), F.col("video.place").cast("bigint").alias("place"), "pick")
+    top = highest_scores(model.userFactors, model.itemFactors, k + spare)
+    top = top.select(F.col("person").cast("bigint").alias("person"), F.col("place").cast("bigint").alias("place"), F.col("rank").alias("pick"))
     fresh = top.join(seen.pairs, ["person", "place"], "left_anti")
     return top_k_per_group(fresh, ["person"], [F.asc("pick")], k, "rank").select("person", "place", F.col("rank").alias("pick"))
 

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from compare import duck
-from tallystream.operators import history
+from tallystream.operators import history, recommend
 from tallystream.operators import journeys as operators
 from tallystream.plans import journeys, models
 from tallystream.plans.reference_sql import with_visits
@@ -163,3 +163,24 @@ def test_recommendations_are_new_and_no_worse_than_the_most_visited(spark, sf001
     assert set(lists) == people
     report = spark.read.parquet(str(tmp_path / "model" / "heldout_report")).first()
     assert report.hits >= report.most_visited_hits
+
+
+def test_best_fitting_videos_equal_a_direct_computation(spark):
+    draw = np.random.default_rng(1)
+    people, videos = draw.normal(size=(30, 4)), draw.normal(size=(70, 4)) * draw.random((70, 1))
+    found = recommend.highest_scores(_factors(spark, people), _factors(spark, videos), 5, block=8).collect()
+    best = np.argsort(-people @ videos.T, axis=1)[:, :5]
+    assert {(r.person, r["rank"]): r.place for r in found} == {(p, n + 1): v for p, row in enumerate(best.tolist()) for n, v in enumerate(row)}
+
+
+def test_videos_that_cannot_fit_are_not_scored(spark):
+    draw = np.random.default_rng(2)
+    people, videos = 0.2 + draw.random((30, 2)), 0.2 + draw.random((16, 2))
+    short = [[0.001] * 3] * 16  # one factor too many: scoring any of them would fail
+    found = recommend.highest_scores(_factors(spark, people), _factors(spark, [*videos, *short]), 5, block=8).collect()
+    best = np.argsort(-people @ videos.T, axis=1)[:, :5]
+    assert {(r.person, r["rank"]): r.place for r in found} == {(p, n + 1): v for p, row in enumerate(best.tolist()) for n, v in enumerate(row)}
+
+
+def _factors(spark, vectors):
+    return spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "id int, features array<float>")
