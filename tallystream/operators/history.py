view_level_shifts: divide many videos' series at once

Symptom: finding level shifts took 2285 CPU seconds a GB over 0.05 GB of messages, two thirds of it in Python.
Evidence: the stage with one Python call per video took 85 s of task time for 478,000 daily counts.
Fix: videos now reach Python in batches, and each step of the division is one array operation over all of a batch's videos. Memory is bounded by the days divided in one step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1831 -> 578 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.58 GB, longest task 90 -> 38 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 10839 -> 2778 s, shuffle 4.93 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.48 GB, longest task 613 -> 67 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 1959 -> 624 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.58 GB, longest task 102 -> 53 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -10,6 +13,9 @@ from pyspark.sql import functions as F
 from ..sources.storage import staged
 from .visits import POSITION
 
+#: Days of all series that are divided in one step, which bounds its memory.
+DAYS_AT_ONCE = 1 << 16
+
 
 def totals_as_of(visits: DataFrame, changes: DataFrame) -> DataFrame:
     """``(topic_partition, topic_offset, id_video, broker_time, total)``: each
@@ -61,26 +67,48 @@ def return_times(visits: DataFrame) -> DataFrame:
     return curve.select("days", "at_risk", "returned", left.alias("still_away"))
 
 
-def _shifts(days: np.ndarray, views: np.ndarray, length: int, price: float) -> list[tuple[int, float, float]]:
-    """First day of each run after the first, with the means before and after.
+def _shifts(days: np.ndarray, views: np.ndarray, length: int, price: float, series: np.ndarray | int = 0) -> list[tuple[int, float, float, int]]:
+    """First day of each run after the first, with the means before and after and
+    the number of the series.
 
-    ``days`` with views are given; all others of ``length`` days have none. The
-    cheapest division of the first k days follows from those of fewer days.
+    ``days`` with views are given, ``series`` says to which series each belongs; all
+    others of ``length`` days have none. The cheapest division of the first k days
+    follows from those of fewer days, for all series at once.
     """
-    total = np.zeros(length + 1)
-    np.add.at(total, days + 1, views)
-    total = np.cumsum(total)
-    best: list[tuple[float, int, tuple[int, ...]]] = [(-price, 0, ())]
+    count = int(np.max(series, initial=0)) + 1
+    total = np.zeros((length + 1, count))
+    total[days + 1, series] = views
+    total = np.cumsum(total, axis=0)
+    cost = np.full((length + 1, count), -price)
+    runs = np.zeros((length + 1, count), int)
+    last_cut = np.zeros((length + 1, count), int)
+
+    def cuts(end: int, one: int) -> tuple[int, ...]:
+        found = []
+        while end := int(last_cut[end, one]):
+            found.append(end)
+        return tuple(reversed(found))
+
     for end in range(1, length + 1):
-        start = np.arange(end)
-        seen = total[end] - total[start]
-        cost = np.array([b[0] for b in best]) + price - 2 * seen * np.log(np.where(seen > 0, seen, 1) / (end - start))
-        near = np.flatnonzero(cost <= cost.min() + 1e-9 * max(1.0, abs(cost.min())))
-        runs, cuts, at = min((best[s][1] + 1, best[s][2] + ((int(s),) if s else ()), int(s)) for s in near)
-        best.append((float(cost[at]), runs, cuts))
-    cuts = (0, *best[-1][2], length)
-    means = [(total[b] - total[a]) / (b - a) for a, b in zip(cuts, cuts[1:])]
-    return [(cut, float(before), float(after)) for cut, before, after in zip(cuts[1:-1], means, means[1:])]
+        seen = total[end] - total[:end]
+        days_seen = np.arange(end, 0, -1)[:, None]
+        costs = cost[:end] + price - 2 * seen * np.log(np.where(seen > 0, seen, 1) / days_seen)
+        least = costs.min(axis=0)
+        near = costs <= least + 1e-9 * np.maximum(1.0, np.abs(least))
+        fewest = np.where(near, runs[:end], end).min(axis=0)
+        equal = near & (runs[:end] == fewest)
+        start = equal.argmax(axis=0)
+        for one in np.flatnonzero(equal.sum(axis=0) > 1):
+            start[one] = min(np.flatnonzero(equal[:, one]), key=lambda s: (*cuts(s, one), s))
+        last_cut[end], runs[end] = start, fewest + 1
+        cost[end] = np.take_along_axis(costs, start[None], axis=0)[0]
+
+    found = []
+    for one in np.flatnonzero(last_cut[length]):
+        ends = (0, *cuts(length, one), length)
+        means = [float((total[b, one] - total[a, one]) / (b - a)) for a, b in zip(ends, ends[1:])]
+        found += [(cut, before, after, int(one)) for cut, before, after in zip(ends[1:-1], means, means[1:])]
+    return found
 
 
 def level_shifts(visits: DataFrame, price: float = 12.0) -> DataFrame:
@@ -88,8 +116,8 @@ def level_shifts(visits: DataFrame, price: float = 12.0) -> DataFrame:
     daily visits moved to a new level.
 
     A series is divided so that Poisson rates explain it best, where each shift must
-    gain ``price``. The period is that of the broker times. A task holds the daily
-    counts of one video at a time, one row per day at most.
+    gain ``price``. The period is that of the broker times. Videos are divided many at
+    a time, as many as have ``DAYS_AT_ONCE`` days together.
     """
     first, last = visits.agg(F.min(F.to_date("broker_time")), F.max(F.to_date("broker_time"))).first()
     schema = "id_video bigint, day date, level_before double, level_after double"
@@ -99,9 +127,24 @@ def level_shifts(visits: DataFrame, price: float = 12.0) -> DataFrame:
     day = F.date_diff(F.to_date("visit_date"), F.lit(first))
     daily = visits.where("id_video IS NOT NULL").groupBy("id_video", day.alias("day")).agg(F.count(F.lit(1)).alias("views"))
 
-    def divide(series: pd.DataFrame) -> pd.DataFrame:
-        found = _shifts(series["day"].to_numpy(), series["views"].to_numpy(), length, price)
-        rows = [(series["id_video"].iloc[0], first + pd.Timedelta(days=cut).to_pytimedelta(), a, b) for cut, a, b in found]
-        return pd.DataFrame(rows, columns=["id_video", "day", "level_before", "level_after"])
-
-    return daily.where(F.col("day").between(0, length - 1)).groupBy("id_video").applyInPandas(divide, schema)
+    def shifts(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        videos, series = np.unique(rows["id_video"], return_inverse=True)
+        at_once = max(1, DAYS_AT_ONCE // length)
+        for start in range(0, len(videos), at_once):
+            part = (series >= start) & (series < start + at_once)
+            found = _shifts(rows["day"].to_numpy()[part], rows["views"].to_numpy()[part], length, price, series[part] - start)
+            shifted = [(videos[start + one], first + dt.timedelta(days=cut), before, after) for cut, before, after, one in found]
+            yield pd.DataFrame(shifted, columns=["id_video", "day", "level_before", "level_after"])
+
+    def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = pd.concat([rest, batch])
+            goes_on = rows["id_video"] == rows["id_video"].max()  # maybe in the next batch
+            yield from shifts(rows[~goes_on])
+            rest = rows[goes_on]
+        if rest is not None:
+            yield from shifts(rest)
+
+    in_period = daily.where(F.col("day").between(0, length - 1))
+    return in_period.repartition("id_video").sortWithinPartitions("id_video").mapInPandas(divide, schema)

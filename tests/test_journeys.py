@@ -106,6 +106,31 @@ def test_level_shifts_are_the_cheapest_division(spark, sf001):
     assert all(r.level_before != r.level_after for r in rows)
 
 
+def test_level_shifts_of_many_videos_equal_those_of_each(spark, monkeypatch):
+    """Made-up visits: unknown videos and dates count nowhere, and batches end within videos."""
+    rng = np.random.default_rng(5)
+    start = dt.datetime(2026, 3, 1, 12)
+    daily = {video: rng.poisson([1] * 5 + [9 * (video % 3)] * 7) for video in range(1, 30)}
+    rows = [(v, start + dt.timedelta(days=d), start) for v, views in daily.items() for d, n in enumerate(views) for _ in range(n)]
+    rows += [(None, start, start + dt.timedelta(days=11)), (1, None, start), (2, start - dt.timedelta(days=1), start), (3, start + dt.timedelta(days=12), start)]
+    visits = spark.createDataFrame(rows, "id_video bigint, visit_date timestamp, broker_time timestamp")
+    expected = []
+    for video, views in daily.items():
+        days = np.flatnonzero(views)
+        expected += [(video, start.date() + dt.timedelta(days=f[0]), *f[1:3]) for f in history._shifts(days, views[days], 12, 12.0)]
+    monkeypatch.setattr(history, "DAYS_AT_ONCE", 40)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        shifts = history.level_shifts(visits)
+        found = sorted(map(tuple, shifts.collect()))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == expected and len(found) > 10
+    plan = shifts._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "FlatMapGroups" not in plan  # no call per video
+    assert history.level_shifts(visits.limit(0)).collect() == []
+
+
 def test_overlap_is_exact_for_small_audiences(spark, sf001, visits):
     category = {v: c.strip().upper() for v, c in duck(sf001).sql("SELECT id_video, category FROM video").fetchall()}
     viewers = defaultdict(set)
