@@ -4,7 +4,9 @@ against their stated error bounds."""
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
+import random
 from collections import Counter, defaultdict
 
 import duckdb
@@ -157,6 +159,26 @@ def test_long_chain_whose_ids_rise_to_its_middle(spark):
     assert got == dict.fromkeys(chain, 1)
 
 
+def test_coview_pairs_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    """Made-up visits with missing values, a video watched twice and a crawler."""
+    day = dt.datetime(2026, 3, 1, 12)
+    rng = random.Random(4)
+    rows = [(user, video, day + dt.timedelta(days=d)) for user in range(20) for d in range(2) for video in rng.sample(range(30), 1 + user)]
+    rows += [(1, 500, day), (1, 500, day), (2, 500, day), (None, 1, day), (3, None, day), (3, 1, None)]
+    rows += [(99, video, day + dt.timedelta(days=d)) for video in range(101) for d in range(2)]
+    seen = defaultdict(set)
+    for user, video, when in rows:
+        if None not in (user, video, when):
+            seen[user, when].add(video)
+    lists = [sorted(videos) for videos in seen.values() if len(videos) <= 100]
+    expected = Counter(pair for videos in lists for pair in itertools.combinations(videos, 2))
+    monkeypatch.setattr(coview, "PAIRS_PER_TASK", 250)
+    pairs = coview.coview_pairs(spark.createDataFrame(rows, "id_user bigint, id_video bigint, visit_date timestamp"))
+    assert {(r.video_a, r.video_b): r.baskets for r in pairs.collect()} == {p: n for p, n in expected.items() if n > 1}
+    assert len(pairs.inputFiles()) == 1 + expected.total() // 250  # one of each task
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_coview_related_and_clusters_match_python(spark, data_dir):
     tables = str(data_dir / "sf0.01")
     pairs = {(r.video_a, r.video_b): r.baskets for r in analytics.video_coview_pairs(spark, tables).collect()}
