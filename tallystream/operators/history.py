view_level_shifts: read and decode the visits once

Symptom: the visits were decoded twice, once to find the period and once to count views per day.
Evidence: after the series were divided in batches, the two decoding stages took most of the remaining time, 15 and 21 s over 2 million messages.
Fix: daily counts are stored once with their earliest and latest arrival, and both the period and the series come from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1831 -> 578 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.58 GB, longest task 90 -> 38 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 10839 -> 2778 s, shuffle 4.93 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.48 GB, longest task 613 -> 67 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 1959 -> 624 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.58 GB, longest task 102 -> 53 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -116,16 +116,18 @@ def level_shifts(visits: DataFrame, price: float = 12.0) -> DataFrame:
     daily visits moved to a new level.
 
     A series is divided so that Poisson rates explain it best, where each shift must
-    gain ``price``. The period is that of the broker times. Videos are divided many at
-    a time, as many as have ``DAYS_AT_ONCE`` days together.
+    gain ``price``. The period is that of the broker times. It and the series come from
+    daily counts that are stored once, so that the visits are read a single time. Videos
+    are divided many at a time, as many as have ``DAYS_AT_ONCE`` days together.
     """
-    first, last = visits.agg(F.min(F.to_date("broker_time")), F.max(F.to_date("broker_time"))).first()
+    dated = visits.groupBy("id_video", F.to_date("visit_date").alias("date"))
+    arrived = F.to_date("broker_time")
+    daily = staged(dated.agg(F.count(F.lit(1)).alias("views"), F.min(arrived).alias("first"), F.max(arrived).alias("last")), "daily-views")
+    first, last = daily.agg(F.min("first"), F.max("last")).first()
     schema = "id_video bigint, day date, level_before double, level_after double"
     if first is None:
         return visits.sparkSession.createDataFrame([], schema)
     length = (last - first).days + 1
-    day = F.date_diff(F.to_date("visit_date"), F.lit(first))
-    daily = visits.where("id_video IS NOT NULL").groupBy("id_video", day.alias("day")).agg(F.count(F.lit(1)).alias("views"))
 
     def shifts(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         videos, series = np.unique(rows["id_video"], return_inverse=True)
@@ -146,5 +148,6 @@ def level_shifts(visits: DataFrame, price: float = 12.0) -> DataFrame:
         if rest is not None:
             yield from shifts(rest)
 
-    in_period = daily.where(F.col("day").between(0, length - 1))
+    series = daily.where("id_video IS NOT NULL").select("id_video", F.date_diff("date", F.lit(first)).alias("day"), "views")
+    in_period = series.where(F.col("day").between(0, length - 1))
     return in_period.repartition("id_video").sortWithinPartitions("id_video").mapInPandas(divide, schema)

@@ -16,6 +16,7 @@ from compare import duck
 from tallystream.operators import history, recommend
 from tallystream.operators import journeys as operators
 from tallystream.plans import journeys, models
+from tallystream.plans.inputs import visit_rows
 from tallystream.plans.reference_sql import with_visits
 from tallystream.sources.storage import staged
 
@@ -131,6 +132,19 @@ def test_level_shifts_of_many_videos_equal_those_of_each(spark, monkeypatch):
     assert history.level_shifts(visits.limit(0)).collect() == []
 
 
+def test_level_shifts_read_the_visits_once(spark, sf001):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    visits = visit_rows(spark, sf001)
+    history.level_shifts(visits.mapInPandas(counted, visits.schema)).collect()
+    assert read.value == visits.count()
+
+
 def test_overlap_is_exact_for_small_audiences(spark, sf001, visits):
     category = {v: c.strip().upper() for v, c in duck(sf001).sql("SELECT id_video, category FROM video").fetchall()}
     viewers = defaultdict(set)
