@@ -179,6 +179,16 @@ def test_coview_pairs_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_related_videos_sort_each_direction_of_the_pairs_apart(spark):
+    pairs = spark.createDataFrame([(1, 2, 5), (1, 3, 5), (1, 4, 9), (2, 3, 2)], "video_a bigint, video_b bigint, baskets bigint").coalesce(1)
+    found = coview.related(pairs, k=2)
+    expected = [(1, 1, 4, 9), (1, 2, 2, 5), (2, 1, 1, 5), (2, 2, 3, 2), (3, 1, 1, 5), (3, 2, 2, 2), (4, 1, 1, 9)]
+    assert sorted(map(tuple, found.collect())) == expected
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "Generate" not in plan
+    assert coview.related(pairs.limit(0)).collect() == []
+
+
 def test_coview_related_and_clusters_match_python(spark, data_dir):
     tables = str(data_dir / "sf0.01")
     pairs = {(r.video_a, r.video_b): r.baskets for r in analytics.video_coview_pairs(spark, tables).collect()}
